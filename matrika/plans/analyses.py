@@ -34,7 +34,8 @@ from matrika.codebooks import (
     WILLINGNESS_LABELS,
 )
 from matrika.functions.labels import decode
-from matrika.functions.parsing import age_band
+from matrika.functions.parsing import age_band, area
+from matrika.plans.ingest import ingest_tables
 
 
 @dataclass(frozen=True)
@@ -337,3 +338,84 @@ def willingness_by_age_band(df: DataFrame) -> DataFrame:
         "age_band", age_band("age")
     )
     return single(rows, WILLINGNESS_SHARE, ["age_band"])
+
+
+# --- entry points over a tables folder ------------------------------------------
+#
+# Each reads the raw tables of one folder, builds the typed survey table and
+# runs one analysis over it.
+
+
+def _survey(spark, tables_dir: str) -> DataFrame:
+    return ingest_tables(spark, tables_dir)
+
+
+def run_conception_distribution(spark, tables_dir: str) -> DataFrame:
+    """Conceived versus never conceived, per state."""
+    return conception_distribution(_survey(spark, tables_dir))
+
+
+def run_illness_distribution(spark, tables_dir: str) -> DataFrame:
+    """Illness types 0 to 9, per state."""
+    return illness_distribution(_survey(spark, tables_dir))
+
+
+def run_conception_age_by_occupation(spark, tables_dir: str) -> DataFrame:
+    """Mean age at first conception per occupation code, per state."""
+    return conception_age_by_occupation(_survey(spark, tables_dir))
+
+
+def run_conception_age_by_qualification(spark, tables_dir: str) -> DataFrame:
+    """Mean age at first conception per qualification code, per state."""
+    return conception_age_by_qualification(_survey(spark, tables_dir))
+
+
+def run_family_planning_distribution(spark, tables_dir: str) -> DataFrame:
+    """Family-planning methods in use, per state."""
+    return family_planning_distribution(_survey(spark, tables_dir))
+
+
+def run_willingness_by_state(spark, tables_dir: str) -> DataFrame:
+    """Mean age by willingness code, per state."""
+    return mean_age_by_willingness(_survey(spark, tables_dir), ["state"])
+
+
+def run_conception_distribution_all_states(spark, tables_dir: str) -> DataFrame:
+    """Conceived versus never conceived across all report states."""
+    return conception_distribution(_survey(spark, tables_dir), [])
+
+
+def run_illness_distribution_all_states(spark, tables_dir: str) -> DataFrame:
+    """Illness types 0 to 9 across all report states."""
+    return illness_distribution(_survey(spark, tables_dir), [])
+
+
+def run_conception_age_by_occupation_all_states(spark, tables_dir: str) -> DataFrame:
+    """Mean age at first conception per occupation code across all report states."""
+    return conception_age_by_occupation(_survey(spark, tables_dir), [])
+
+
+def run_conception_age_by_qualification_all_states(spark, tables_dir: str) -> DataFrame:
+    """Mean age at first conception per qualification code across all report states."""
+    return conception_age_by_qualification(_survey(spark, tables_dir), [])
+
+
+def run_family_planning_distribution_all_states(spark, tables_dir: str) -> DataFrame:
+    """Family-planning methods in use across all report states."""
+    return family_planning_distribution(_survey(spark, tables_dir), [])
+
+
+def run_conception_age_by_occupation_qualification(spark, tables_dir: str) -> DataFrame:
+    """Mean age at first conception per occupation and qualification, per state."""
+    return conception_age_by_occupation_qualification(_survey(spark, tables_dir))
+
+
+def run_traditional_method_share_by_area(spark, tables_dir: str) -> DataFrame:
+    """Share of traditional family-planning methods per state and area."""
+    survey = _survey(spark, tables_dir).withColumn("area", area("rural"))
+    return traditional_method_share(survey, ["state", "area"])
+
+
+def run_willingness_by_age_band(spark, tables_dir: str) -> DataFrame:
+    """Willingness codes within five-year age bands across all report states."""
+    return willingness_by_age_band(_survey(spark, tables_dir))

@@ -50,7 +50,8 @@ def file_catalog(files: DataFrame) -> DataFrame:
     """One row per manifest row: its state number and whether it is superseded.
 
     Columns: file_id, path, delivered_at, replaces_file_id, state_code,
-    superseded, current.
+    superseded, superseded_at (the earliest delivery of a file naming it),
+    current.
 
     Built as one aggregation over the manifest rows and the references they
     make, not as a self-join: the planner estimates a join's size as the
@@ -65,6 +66,7 @@ def file_catalog(files: DataFrame) -> DataFrame:
         "replaces_file_id",
         F.lit(True).alias("listed"),
         F.lit(False).alias("named"),
+        none.cast("timestamp").alias("named_at"),
     )
     named = files.where(F.col("replaces_file_id").isNotNull()).select(
         F.col("replaces_file_id").alias("file_id"),
@@ -73,6 +75,7 @@ def file_catalog(files: DataFrame) -> DataFrame:
         none.cast("bigint").alias("replaces_file_id"),
         F.lit(False).alias("listed"),
         F.lit(True).alias("named"),
+        F.col("delivered_at").alias("named_at"),
     )
     return (
         listed.unionByName(named)
@@ -83,6 +86,7 @@ def file_catalog(files: DataFrame) -> DataFrame:
             F.max("replaces_file_id").alias("replaces_file_id"),
             F.max("listed").alias("listed"),
             F.max("named").alias("superseded"),
+            F.min("named_at").alias("superseded_at"),
         )
         .where(F.col("listed"))
         .select(
@@ -92,17 +96,36 @@ def file_catalog(files: DataFrame) -> DataFrame:
             "replaces_file_id",
             file_state_code("path").alias("state_code"),
             "superseded",
+            "superseded_at",
             (~F.col("superseded")).alias("current"),
         )
     )
 
 
-def _typed(joined: DataFrame) -> DataFrame:
-    parsed = cast_numeric(joined, MEASURE_COLUMNS, CODE_COLUMNS)
-    return parsed.withColumn("state", state_name("state_code")).select(*INGEST_COLUMNS)
+def catalog_as_of(catalog: DataFrame, as_of) -> DataFrame:
+    """The catalog as it stood at ``as_of``: files delivered by then, and a file
+    current unless a file delivered by then replaces it."""
+    t = F.lit(as_of).cast("timestamp")
+    replaced = F.col("superseded_at").isNotNull() & (F.col("superseded_at") <= t)
+    return (
+        catalog.where(F.col("delivered_at") <= t)
+        .withColumn("superseded", replaced)
+        .withColumn("current", ~replaced)
+    )
+
+
+def typed(joined: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw lines joined to their file's state code, parsed into the typed columns.
+
+    ``keep`` names extra columns of ``joined`` to carry along at the end.
+    """
+    parsed = cast_numeric(spread(joined), MEASURE_COLUMNS, CODE_COLUMNS)
+    return parsed.withColumn("state", state_name("state_code")).select(*INGEST_COLUMNS, *keep)
 
 
-def survey_ingest(records: DataFrame, files: DataFrame) -> DataFrame:
+def survey_ingest(
+    records: DataFrame, files: DataFrame, catalog: DataFrame | None = None
+) -> DataFrame:
     """The typed all-states survey table.
 
     One row per raw line whose file is current and named for a report state;
@@ -110,12 +133,37 @@ def survey_ingest(records: DataFrame, files: DataFrame) -> DataFrame:
     row's own state text. Measures are decimal numbers, codes whole numbers
     that fit INT; anything else is NULL.
     """
+    catalog = file_catalog(files) if catalog is None else catalog
+    admitted = (
+        catalog.where(F.col("current") & is_report_state("state_code"))
+        .select("file_id", "state_code")
+    )
+    return typed(records.join(admitted, "file_id", "inner"))
+
+
+def admitted_lines(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Raw lines the survey table admits, text unparsed, with the file's state.
+
+    Adds file_state_code and file_state (the state's name) to the raw columns.
+    """
     admitted = (
         file_catalog(files)
         .where(F.col("current") & is_report_state("state_code"))
-        .select("file_id", "state_code")
+        .select("file_id", F.col("state_code").alias("file_state_code"))
+    )
+    return records.join(admitted, "file_id", "inner").withColumn(
+        "file_state", state_name("file_state_code")
+    )
+
+
+def current_lines(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Raw lines of current listed files, whatever their name, with the file's state number."""
+    current = (
+        file_catalog(files)
+        .where(F.col("current"))
+        .select("file_id", F.col("state_code").alias("file_state_code"))
     )
-    return _typed(spread(records.join(admitted, "file_id", "inner")))
+    return records.join(current, "file_id", "inner")
 
 
 def classify_lines(records: DataFrame, files: DataFrame) -> DataFrame:
