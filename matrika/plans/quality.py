@@ -13,13 +13,13 @@ from matrika.codebooks import ANSWER_COLUMNS, REQUIRED_HEADER_COLUMNS
 from matrika.functions.parsing import (
     WHITE_SPACE,
     is_report_state,
-    measure,
     row_state_code,
     whole_code,
 )
+from matrika.operators.prepare import cast_numeric
 from matrika.plans.ingest import admitted_lines, current_lines, file_catalog
 from matrika.session import fresh_folder
-from matrika.sources.tables import survey_files, woman_records
+from matrika.sources.tables import spread, survey_files, woman_records
 
 # Columns whose raw values are profiled.
 PROFILED_COLUMNS: tuple[str, ...] = (
@@ -47,15 +47,19 @@ def answer_quality_by_state(lines: DataFrame) -> DataFrame:
     unpivoted to one row per column.
     """
     aggs = [F.count(F.lit(1)).alias("rows")]
-    for c in ANSWER_COLUMNS:
-        value = measure(c)
+    values = {c: f"{c}__value" for c in ANSWER_COLUMNS}
+    parsed = cast_numeric(
+        spread(lines).withColumns({v: F.col(c) for c, v in values.items()}), values.values()
+    )
+    for c, v in values.items():
+        value = F.col(v)
         aggs += [
             F.count_if(_blank(c)).alias(f"{c}__missing"),
             F.count_if(~_blank(c) & value.isNull()).alias(f"{c}__unreadable"),
             F.count_if(value.isNotNull() & whole_code(value).isNull()).alias(f"{c}__non_whole"),
             F.count_if(value == 0).alias(f"{c}__zero"),
         ]
-    per_state = lines.groupBy(F.col("file_state").alias("state")).agg(*aggs)
+    per_state = parsed.groupBy(F.col("file_state").alias("state")).agg(*aggs)
     rows = F.array(
         *[
             F.struct(
