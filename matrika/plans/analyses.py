@@ -132,6 +132,46 @@ def facts(df: DataFrame, analyses: Sequence[Analysis], by: Sequence[str]) -> Dat
     return df.select(*by, F.inline(array)).where(F.col("analysis").isNotNull())
 
 
+def partial_facts(df: DataFrame, analyses: Sequence[Analysis], by: Sequence[str]) -> DataFrame:
+    """Mergeable per-group aggregates of the facts: n, value_sum, value_count.
+
+    Partials of disjoint row sets add up; :func:`finish_partials` turns summed
+    partials into a report.
+    """
+    return (
+        facts(df, analyses, by)
+        .groupBy(*by, "analysis", "code")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("value").alias("value_sum"),
+            F.count("value").alias("value_count"),
+        )
+    )
+
+
+def finish_partials(
+    partials: DataFrame, analyses: Sequence[Analysis], by: Sequence[str]
+) -> DataFrame:
+    """A report from partials (analysis as position), summed over everything but ``by``."""
+    names = F.array(*[F.lit(a.name) for a in analyses])
+    agg = (
+        partials.groupBy(*by, "analysis", "code")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("value_sum").alias("value_sum"),
+            F.sum("value_count").alias("value_count"),
+        )
+        .select(
+            *by,
+            F.element_at(names, F.col("analysis") + 1).alias("analysis"),
+            "code",
+            F.col("n").cast("bigint").alias("n"),
+            (F.col("value_sum") / F.col("value_count")).alias("mean_age"),
+        )
+    )
+    return _finish(agg, analyses, list(by))
+
+
 def aggregate_facts(
     df: DataFrame, analyses: Sequence[Analysis], by: Sequence[str]
 ) -> DataFrame:
