@@ -39,13 +39,16 @@ def _factor_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def _encoder(numeric: list[str], drop_last: bool, unseen: str = "keep") -> list:
-    levels = [f"{f}_level" for f in FACTORS]
-    indexed = [f"{f}_index" for f in FACTORS]
-    onehot = [f"{f}_onehot" for f in FACTORS]
+def _encoder(
+    numeric: list[str], drop_last: bool, unseen: str = "keep", factors=FACTORS,
+    order: str = "alphabetAsc",
+) -> list:
+    levels = [f"{f}_level" for f in factors]
+    indexed = [f"{f}_index" for f in factors]
+    onehot = [f"{f}_onehot" for f in factors]
     return [
         StringIndexer(inputCols=levels, outputCols=indexed, handleInvalid=unseen,
-                      stringOrderType="alphabetAsc"),
+                      stringOrderType=order),
         OneHotEncoder(inputCols=indexed, outputCols=onehot, dropLast=drop_last,
                       handleInvalid=unseen),
         VectorAssembler(inputCols=numeric + onehot, outputCol="features"),
@@ -132,7 +135,12 @@ def first_conception_age_model(survey: DataFrame) -> DataFrame:
     )
     # Fitted and applied to the same rows, so no level is unseen; a slot for
     # unseen levels would be all zeros and make the normal equations singular.
-    stages = _encoder([], drop_last=True, unseen="error")
+    # A factor with one level has no effect to estimate against its reference.
+    counts = rows.agg(*[F.countDistinct(f"{f}_level").alias(f) for f in FACTORS]).first()
+    varying = [f for f in FACTORS if counts[f] > 1]
+    # Levels indexed in descending order, so the dropped last index is the
+    # alphabetically first level: the reference of each factor.
+    stages = _encoder([], drop_last=True, unseen="error", factors=varying, order="alphabetDesc")
     prepared = Pipeline(stages=stages).fit(rows)
     design = prepared.transform(rows)
     regression = LinearRegression(solver="normal", fitIntercept=True, regParam=0.0).fit(design)
