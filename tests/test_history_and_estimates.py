@@ -65,7 +65,7 @@ def test_refresh_replaces_only_listed_states(spark, tables):
     assert as_bag(reports.read_report_store(spark, store).collect()) == as_bag(stored.collect())
 
 
-def test_merge_deliveries_in_steps_matches_contract(spark, odd_tables):
+def test_merge_deliveries_in_steps_keeps_current_files(spark, odd_tables):
     recs, files = woman_records(spark, odd_tables), survey_files(spark, odd_tables)
     store = os.path.join(tempfile.mkdtemp(prefix="merge-"), "store")
     mid = reports.delivery_midpoint(files)
