@@ -62,6 +62,13 @@ def _powers(base: int, size: int) -> np.ndarray:
     return have[:size]
 
 
+def byte_run_hashes(codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run codes[start:stop], the same wherever the run stands."""
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum((codes + np.uint64(1)) * _powers(_BASE, len(codes)), out=sums[1:])
+    return mix((sums[stops] - sums[starts]) * _powers(_INVERSE, len(codes) + 1)[starts])
+
+
 def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words in order, and len + 1 offsets of each text's words.
 
@@ -84,10 +91,7 @@ def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nda
     before = breaks[breaks > 0] - 1
     last[before] = inside[1:-1][before]
     stops = np.flatnonzero(last) + 1
-    sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * _powers(_BASE, len(codes)), out=sums[1:])
-    hashes = mix((sums[stops] - sums[starts]) * _powers(_INVERSE, len(codes) + 1)[starts])
-    return hashes, np.searchsorted(starts, ends)
+    return byte_run_hashes(codes, starts, stops), np.searchsorted(starts, ends)
 
 
 def shingle_sets(
