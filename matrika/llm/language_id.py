@@ -214,6 +214,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
+    """The rows of ``docs`` whose text is in a language the model knows, all columns unchanged.
+
+    Texts that are null, have no letter or get no language a probability of at
+    least ``min_score`` go.
+    """
+    shipped = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch):
+                _, scores = shipped.value.predict(rows.column("text"))
+                yield rows.filter(pa.array(scores >= min_score))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out() -> Column:
     """Whether a document is kept from training: its doc_id's checksum is divisible by five."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))

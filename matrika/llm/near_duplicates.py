@@ -143,6 +143,18 @@ def near_duplicates(
     )
 
 
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, all columns unchanged.
+
+    Rows equal in doc_id and text count as one. Texts without words are no
+    duplicates of each other. See :func:`near_duplicates`.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), width, percent)
+    staying = groups.where("kept").select(F.col("doc_id").alias("_row")).distinct()
+    return keyed.join(staying, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+
+
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents on two-word shingles."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), width=2)
