@@ -52,14 +52,14 @@ class PieceTable:
     """
 
     def __init__(
-        self, encode: Callable[[list[str]], np.ndarray], sizes: np.ndarray, limit: int = 1 << 21
+        self, encode: Callable[[list[str]], np.ndarray], sizes: np.ndarray, limit: int = 1 << 20
     ):
         self._encode, self._sizes, self._limit = encode, sizes, limit
         self._clear(1 << 16)
 
     def _clear(self, slots: int) -> None:
         self._keys = np.zeros(slots, np.uint64)
-        self._values = np.zeros(slots, np.int64)
+        self._values = np.zeros(slots, np.int32)
         self._starts, self._pool = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def _find(self, keys: np.ndarray) -> np.ndarray:
@@ -105,8 +105,8 @@ class PieceTable:
             used = self._keys != 0
             keys = np.concatenate([self._keys[used], keys])
             numbers = np.concatenate([self._values[used], numbers])
-            slots = 1 << (4 * len(self._starts)).bit_length()
-            self._keys, self._values = np.zeros(slots, np.uint64), np.zeros(slots, np.int64)
+            slots = 1 << (3 * len(self._starts)).bit_length()
+            self._keys, self._values = np.zeros(slots, np.uint64), np.zeros(slots, np.int32)
         self._place(keys, numbers)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
