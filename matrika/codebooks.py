@@ -119,8 +119,3 @@ RAW_COLUMNS: tuple[str, ...] = (
 
 # File base names start with this prefix followed by the two-digit state code.
 FILE_NAME_PREFIX = "AHS_Woman_"
-
-# Five-year age bands used by the willingness-by-age analysis: (lower bound, name).
-AGE_BANDS: tuple[tuple[int, str], ...] = tuple(
-    (low, f"{low}-{low + 4}") for low in range(15, 50, 5)
-)

@@ -1,32 +0,0 @@
-"""Column expressions: answer parsing, state resolution, bands and labels."""
-
-from matrika.functions.labels import codebook_map, decode
-from matrika.functions.parsing import (
-    age_band,
-    area,
-    base_name,
-    code,
-    file_state_code,
-    is_blank,
-    is_report_state,
-    measure,
-    row_state_code,
-    state_name,
-    whole_code,
-)
-
-__all__ = [
-    "age_band",
-    "area",
-    "base_name",
-    "code",
-    "codebook_map",
-    "decode",
-    "file_state_code",
-    "is_blank",
-    "is_report_state",
-    "measure",
-    "row_state_code",
-    "state_name",
-    "whole_code",
-]

@@ -30,20 +30,16 @@ def decimal_value(text: str | Column) -> Column:
 
     Spark's casts ignore surrounding white space but raise and catch an
     exception internally for every text they reject, which is slow. So each
-    cast only sees text that cheap character checks have already shaped:
-    digits with at most a sign take the integer parser; text of digits and
-    number symbols takes the double parser; anything else (NaN, Infinity,
+    cast only sees text that a cheap character check has already shaped:
+    digits, number symbols and white space. Anything else (NaN, Infinity,
     '1d', hex, junk) is no number.
     """
     c = _col(text)
     no_digits = F.translate(c, DIGITS, "")
     has_digit = F.length(no_digits) < F.length(c)
     symbols = F.translate(no_digits, WHITE_SPACE, "")
-    integer_text = has_digit & symbols.isin("", "-", "+") & (F.length(c) < 11)
     number_text = has_digit & (F.translate(symbols, NUMBER_SYMBOLS, "") == "")
-    return F.when(integer_text, c.try_cast("int").cast("double")).when(
-        number_text, c.try_cast("double")
-    )
+    return F.when(number_text, c.try_cast("double"))
 
 
 def finite(value: str | Column) -> Column:
@@ -73,12 +69,6 @@ def code(text: str | Column) -> Column:
     return whole_code(measure(text))
 
 
-def is_blank(text: str | Column) -> Column:
-    """True when the text is NULL, empty or only white space."""
-    c = _col(text)
-    return c.isNull() | F.regexp_like(c, F.lit(r"^\s*$"))
-
-
 def base_name(path: str | Column) -> Column:
     """The part of a path after its last '/'."""
     return F.regexp_extract(_col(path), r"([^/]*)$", 1)

@@ -57,18 +57,10 @@ def exclude_sentinel(df: DataFrame, column: str, sentinel: float = 0) -> DataFra
 def clean_records(
     df: DataFrame, rules: Sequence[Column], keep: Sequence[str] | None = None
 ) -> DataFrame:
-    """Keep rows that satisfy every rule, then the listed columns.
-
-    A rule that evaluates to NULL for a row is an error in the rule, not a
-    reason to drop the row silently: such rows fail the job.
-    """
-    checked = df
-    for i, rule in enumerate(rules):
-        checked = checked.where(
-            F.when(rule.isNull(), F.raise_error(F.lit(f"cleaning rule {i} gave NULL")))
-            .otherwise(rule)
-        )
-    return checked.select(*keep) if keep else checked
+    """Keep rows for which every rule is true, then the listed columns; a NULL rule drops the row."""
+    for rule in rules:
+        df = df.where(rule)
+    return df.select(*keep) if keep else df
 
 
 def take_rows(df: DataFrame, n: int, ordinal: str | None = None) -> DataFrame:

@@ -175,17 +175,27 @@ def finish_partials(
 def aggregate_facts(
     df: DataFrame, analyses: Sequence[Analysis], by: Sequence[str]
 ) -> DataFrame:
-    """The single aggregation: by..., analysis (name), code, n, mean of the measure."""
+    """The single aggregation: by..., analysis (name), code, n, mean of the measure.
+
+    value_mark is an exact sum of the measures' hashes. Unlike the mean it does
+    not depend on the order of summation: the same values give the same mark.
+    """
     names = F.array(*[F.lit(a.name) for a in analyses])
     return (
         facts(df, analyses, by)
         .groupBy(*by, "analysis", "code")
-        .agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean_age"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg("value").alias("mean_age"),
+            F.sum(F.when(F.col("value").isNotNull(), F.xxhash64("value").cast("decimal(28,0)"))).alias("value_mark"),
+        )
         .withColumn("analysis", F.element_at(names, F.col("analysis") + 1))
     )
 
 
-def _finish(agg: DataFrame, analyses: Sequence[Analysis], by: Sequence[str]) -> DataFrame:
+def _finish(
+    agg: DataFrame, analyses: Sequence[Analysis], by: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
     """Zero-fill, shares and labels on the aggregated rows, in one pipeline.
 
     A window over each (group, analysis) gathers the domain codes present and
@@ -229,6 +239,7 @@ def _finish(agg: DataFrame, analyses: Sequence[Analysis], by: Sequence[str]) ->
             "code",
             "n",
             "mean_age",
+            *keep,
             present.alias("_present"),
             total.alias("_total"),
             rank.alias("_rank"),
@@ -237,6 +248,7 @@ def _finish(agg: DataFrame, analyses: Sequence[Analysis], by: Sequence[str]) ->
             *by,
             "analysis",
             "mean_age",
+            *keep,
             "_total",
             F.inline(F.concat(own, fill)),
         )
@@ -250,6 +262,7 @@ def _finish(agg: DataFrame, analyses: Sequence[Analysis], by: Sequence[str]) ->
         F.col("n").cast("bigint").alias("n"),
         share.cast("double").alias("share"),
         F.when(is_mean, F.col("mean_age")).cast("double").alias("mean_age"),
+        *keep,
     )
 
 
@@ -257,14 +270,16 @@ def report(
     df: DataFrame,
     analyses: Sequence[Analysis] = STATE_REPORT_ANALYSES,
     by: Sequence[str] = ("state",),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Several analyses in one pass, as one long table.
 
     Columns: analysis, by..., code, label, n, share, mean_age; share is NULL
-    for mean analyses and mean_age NULL for counts.
+    for mean analyses and mean_age NULL for counts. ``keep`` may name value_mark
+    (see :func:`aggregate_facts`), meaningful for mean analyses.
     """
     by = list(by)
-    return _finish(aggregate_facts(df, analyses, by), analyses, by)
+    return _finish(aggregate_facts(df, analyses, by), analyses, by, keep)
 
 
 def single(df: DataFrame, analysis: Analysis, by: Sequence[str]) -> DataFrame:

@@ -3,11 +3,11 @@
 The store is append-only, so every step can be retried and nothing written
 is ever deleted:
 
-* ``<store>/lines/batch=<k>``: the raw lines added by batch k;
-* ``<store>/applied/batch=<k>``: the deliveries batch k applied (file id,
-  delivery time, the file it replaces). Written last: a batch whose entry is
-  missing did not finish, and its lines are ignored;
-* the current table: lines of finished batches whose file no applied
+* ``<store>/lines/attempt=<id>``: the raw lines added by one attempt at a batch;
+* ``<store>/applied``: the deliveries each batch applied (file id, delivery
+  time, the file it replaces) and the attempt that wrote its lines. Written
+  last: an attempt without an entry did not finish, and its lines are ignored;
+* the current table: lines of finished attempts whose file no applied
   delivery names as replaced.
 
 Applying a delivery twice changes nothing (applied deliveries are skipped),
@@ -16,27 +16,24 @@ and a stopped job resumes from the last finished batch.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matrika.codebooks import RAW_COLUMNS
 from matrika.session import fresh_folder
-from matrika.sources.tables import survey_files, woman_records
+from matrika.sources.tables import stored_table, survey_files, woman_records
 
 MERGED_COLUMNS: tuple[str, ...] = RAW_COLUMNS + ("file_id",)
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+_APPLIED = "file_id bigint, delivered_at timestamp, replaces_file_id bigint, batch bigint, attempt string"
 
 
-def applied_deliveries(spark: SparkSession, store: str) -> DataFrame | None:
-    """Deliveries already applied to the store, with the batch that applied them."""
-    return _read(spark, f"{store}/applied")
+def applied_deliveries(spark: SparkSession, store: str) -> DataFrame:
+    """Deliveries already applied to the store, with the batch and attempt that applied them."""
+    return stored_table(spark, f"{store}/applied", _APPLIED)
 
 
 def apply_deliveries(
@@ -55,31 +52,28 @@ def apply_deliveries(
     pending = files.select("file_id", "delivered_at", "replaces_file_id")
     if until is not None:
         pending = pending.where(F.col("delivered_at") <= F.lit(until).cast("timestamp"))
-    batch = 1
-    if applied is not None:
-        pending = pending.join(applied.select("file_id"), "file_id", "left_anti")
-        batch = (applied.agg(F.max("batch")).first()[0] or 0) + 1
+    pending = pending.join(applied.select("file_id"), "file_id", "left_anti")
     if pending.isEmpty():
         return 0
+    batch = (applied.agg(F.max("batch")).first()[0] or 0) + 1
+    attempt = uuid.uuid4().hex
     # The pending deliveries of one run: at most the manifest's new rows.
     lines = records.join(pending.select("file_id"), "file_id", "left_semi")
-    lines.select(*MERGED_COLUMNS).write.parquet(f"{store}/lines/batch={batch}")
-    pending.write.parquet(f"{store}/applied/batch={batch}")
+    lines.select(*MERGED_COLUMNS).write.parquet(f"{store}/lines/attempt={attempt}")
+    entry = pending.withColumns({"batch": F.lit(batch).cast("bigint"), "attempt": F.lit(attempt)})
+    entry.write.mode("append").parquet(f"{store}/applied")
     return batch
 
 
 def current_table(spark: SparkSession, store: str) -> DataFrame:
-    """The merged table: lines of finished batches minus lines of replaced files."""
+    """The merged table: lines of finished attempts minus lines of replaced files."""
     applied = applied_deliveries(spark, store)
-    lines = _read(spark, f"{store}/lines")
-    if applied is None or lines is None:
-        return spark.createDataFrame([], records_schema())
-    finished = applied.select("batch").distinct()
+    lines = stored_table(spark, f"{store}/lines", f"{records_schema()}, attempt string")
     replaced = applied.where(F.col("replaces_file_id").isNotNull()).select(
         F.col("replaces_file_id").alias("file_id")
     )
     return (
-        lines.join(finished, "batch", "left_semi")
+        lines.join(applied.select("attempt").distinct(), "attempt", "left_semi")
         .join(replaced, "file_id", "left_anti")
         .select(*MERGED_COLUMNS)
     )

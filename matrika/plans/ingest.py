@@ -15,14 +15,17 @@ share of all lines (skew join).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matrika.codebooks import CODE_COLUMNS, MEASURE_COLUMNS
 from matrika.functions.parsing import file_state_code, is_report_state, state_name
-from matrika.operators.prepare import cast_numeric
+from matrika.operators.prepare import cast_numeric, clean_records
 from matrika.session import fresh_folder
-from matrika.sources.tables import spread, survey_files, woman_records
+from matrika.sources.csv_files import read_deliveries
+from matrika.sources.tables import survey_files, woman_records
 
 # Columns of the typed survey table, in table order.
 INGEST_COLUMNS: tuple[str, ...] = (
@@ -43,6 +46,13 @@ INGEST_COLUMNS: tuple[str, ...] = (
     "interviewed_at",
 )
 
+INGEST_SCHEMA = (
+    "file_id bigint, record_id bigint, state_code int, state string, district_code int, rural int,"
+    " age double, ever_conceived int, age_at_first_conception double, illness_type int,"
+    " occupation_status int, highest_qualification int, fp_method_used int,"
+    " willing_to_get_pregnant int, interviewed_at timestamp"
+)
+
 QUARANTINE_COLUMNS: tuple[str, ...] = ("file_id", "record_id", "path", "reason", "state_code")
 
 
@@ -119,7 +129,7 @@ def typed(joined: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     ``keep`` names extra columns of ``joined`` to carry along at the end.
     """
-    parsed = cast_numeric(spread(joined), MEASURE_COLUMNS, CODE_COLUMNS)
+    parsed = cast_numeric(joined, MEASURE_COLUMNS, CODE_COLUMNS)
     return parsed.withColumn("state", state_name("state_code")).select(*INGEST_COLUMNS, *keep)
 
 
@@ -212,7 +222,7 @@ def write_survey_table(table: DataFrame, path: str, mode: str = "errorifexists")
 
 def read_survey_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored survey table back, columns in table order."""
-    return spark.read.parquet(path).select(*INGEST_COLUMNS)
+    return spark.read.schema(INGEST_SCHEMA).parquet(path).select(*INGEST_COLUMNS)
 
 
 def ingest_deliveries(
@@ -233,6 +243,22 @@ def ingest_deliveries(
     return read_survey_table(spark, table_path)
 
 
+def clean_csv_ingest(
+    spark: SparkSession, landing: str, files: DataFrame, output: str, rules: Sequence[Column] = ()
+) -> DataFrame:
+    """Ingest delivered CSV files without their erroneous records.
+
+    Malformed lines go to ``<output>/malformed`` with their file. Of the
+    others, the typed rows for which every rule is true are written to
+    ``<output>/survey``, partitioned by state, and returned.
+    """
+    lines = read_deliveries(spark, landing, files)
+    lines.where("malformed").select("file_id", "record_id", "line").write.parquet(f"{output}/malformed")
+    survey = survey_ingest(lines.where("not malformed").drop("line", "malformed"), files)
+    write_survey_table(clean_records(survey, rules), f"{output}/survey")
+    return read_survey_table(spark, f"{output}/survey")
+
+
 def ingest_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed survey table computed from the stored raw tables, unwritten."""
     return survey_ingest(woman_records(spark, tables_dir), survey_files(spark, tables_dir))

@@ -6,7 +6,9 @@ and new spellings found before they silently become NULLs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matrika.codebooks import ANSWER_COLUMNS, REQUIRED_HEADER_COLUMNS
@@ -17,9 +19,9 @@ from matrika.functions.parsing import (
     whole_code,
 )
 from matrika.operators.prepare import cast_numeric
-from matrika.plans.ingest import admitted_lines, current_lines, file_catalog
+from matrika.plans.ingest import admitted_lines, current_lines, file_catalog, ingest_tables
 from matrika.session import fresh_folder
-from matrika.sources.tables import spread, survey_files, woman_records
+from matrika.sources.tables import district_codes, survey_files, woman_records
 
 # Columns whose raw values are profiled.
 PROFILED_COLUMNS: tuple[str, ...] = (
@@ -39,8 +41,8 @@ def _blank(c: str):
     return F.col(c).isNull() | (F.length(F.translate(F.col(c), WHITE_SPACE, "")) == 0)
 
 
-def answer_quality_by_state(lines: DataFrame) -> DataFrame:
-    """Per state and answer column: missing, unreadable, non-whole and zero answers.
+def answer_quality(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per state, ``by`` and answer column: missing, unreadable, non-whole and zero answers.
 
     ``lines`` are admitted raw lines with the file's state name in
     ``file_state``. One aggregation computes all counts; the result is then
@@ -49,7 +51,7 @@ def answer_quality_by_state(lines: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("rows")]
     values = {c: f"{c}__value" for c in ANSWER_COLUMNS}
     parsed = cast_numeric(
-        spread(lines).withColumns({v: F.col(c) for c, v in values.items()}), values.values()
+        lines.withColumns({v: F.col(c) for c, v in values.items()}), values.values()
     )
     for c, v in values.items():
         value = F.col(v)
@@ -59,7 +61,7 @@ def answer_quality_by_state(lines: DataFrame) -> DataFrame:
             F.count_if(value.isNotNull() & whole_code(value).isNull()).alias(f"{c}__non_whole"),
             F.count_if(value == 0).alias(f"{c}__zero"),
         ]
-    per_state = parsed.groupBy(F.col("file_state").alias("state")).agg(*aggs)
+    per_state = parsed.groupBy(F.col("file_state").alias("state"), *by).agg(*aggs)
     rows = F.array(
         *[
             F.struct(
@@ -72,11 +74,59 @@ def answer_quality_by_state(lines: DataFrame) -> DataFrame:
             for c in ANSWER_COLUMNS
         ]
     )
-    return per_state.select("state", "rows", F.inline(rows)).select(
-        "state", "column_name", "rows", "missing", "unreadable", "non_whole", "zero"
+    return per_state.select("state", *by, "rows", F.inline(rows)).select(
+        "state", *by, "column_name", "rows", "missing", "unreadable", "non_whole", "zero"
+    )
+
+
+def district_quality(lines: DataFrame, districts: DataFrame) -> DataFrame:
+    """Answer quality per state and district, NULL districts included, with district names."""
+    names = districts.select("district_code", "district_name")
+    return answer_quality(lines, ["district_code"]).join(names, "district_code", "left").select(
+        "state", "district_code", "district_name", "column_name", "rows", "missing", "unreadable", "non_whole", "zero"
+    )
+
+
+def late_interviews_by_file(records: DataFrame, files: DataFrame, months: int = 2) -> DataFrame:
+    """Per delivered file: lines, and interviews without a time, too early or after delivery.
+
+    late counts interviews more than ``months`` calendar months before the
+    delivery, to the same time of day.
+    """
+    # Subtracting an interval keeps the time of day and takes a month's last day where needed.
+    earliest = F.col("delivered_at") - F.make_interval(months=F.lit(months))
+    counts = (
+        records.select("file_id", "interviewed_at")
+        .join(files.select("file_id", "delivered_at"), "file_id")
+        .groupBy("file_id")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(F.col("interviewed_at").isNull()).alias("no_time"),
+            F.count_if(F.col("interviewed_at") < earliest).alias("late"),
+            F.count_if(F.col("interviewed_at") > F.col("delivered_at")).alias("after_delivery"),
+        )
+    )
+    return (
+        files.select("file_id", "path", "replaces_file_id")
+        .join(counts, "file_id", "left")
+        .na.fill(0, ["lines", "no_time", "late", "after_delivery"])
     )
 
 
+def age_consistency_rows(survey: DataFrame) -> DataFrame:
+    """Survey rows with a first conception after the woman's age, or an age outside 15 to under 50."""
+    after = F.coalesce((F.col("age_at_first_conception") != 0) & (F.col("age_at_first_conception") > F.col("age")), F.lit(False))
+    outside = F.coalesce((F.col("age") < 15) | (F.col("age") >= 50), F.lit(False))
+    return survey.select(
+        "file_id",
+        "record_id",
+        "age",
+        "age_at_first_conception",
+        after.alias("conception_after_age"),
+        outside.alias("age_out_of_range"),
+    ).where("conception_after_age or age_out_of_range")
+
+
 def answer_value_profile(records: DataFrame) -> DataFrame:
     """Every raw value of each coded column with its number of rows; NULL is a value."""
     pairs = F.array(
@@ -94,7 +144,7 @@ def answer_value_profile(records: DataFrame) -> DataFrame:
 
 def header_check(files: DataFrame) -> DataFrame:
     """Per delivered file: required columns its header lacks, repeated names, state column."""
-    names = F.transform(F.split(F.col("header"), ","), lambda x: F.trim(x))
+    names = F.transform(F.split(F.col("header"), ","), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
     required = F.array(*[F.lit(c) for c in REQUIRED_HEADER_COLUMNS])
     repeated = F.array_sort(
         F.array_distinct(
@@ -118,7 +168,9 @@ def file_row_reconciliation(records: DataFrame, files: DataFrame) -> DataFrame:
     One pass over the lines: they are first collapsed to distinct lines with
     their counts (map-side, so repeated lines cost little), then summed per file.
     """
-    distinct = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("copies"))
+    # A digest stands for the line, so long remarks are not shuffled. JSON keeps NULL and empty apart.
+    line = F.to_json(F.struct(*records.columns))
+    distinct = records.groupBy("file_id", F.sha2(line, 256).alias("line")).agg(F.count(F.lit(1)).alias("copies"))
     per_file = distinct.groupBy("file_id").agg(
         F.sum("copies").alias("lines"), F.count(F.lit(1)).alias("distinct_lines")
     )
@@ -198,7 +250,23 @@ def write_split(split: DataFrame, path: str, mode: str = "errorifexists") -> Non
 def run_answer_quality_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer quality per state over a tables folder."""
     lines = admitted_lines(woman_records(spark, tables_dir), survey_files(spark, tables_dir))
-    return answer_quality_by_state(lines)
+    return answer_quality(lines)
+
+
+def run_district_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer quality per district over a tables folder."""
+    lines = admitted_lines(woman_records(spark, tables_dir), survey_files(spark, tables_dir))
+    return district_quality(lines, district_codes(spark, tables_dir))
+
+
+def run_late_interviews_by_file(spark: SparkSession, tables_dir: str, months: int = 2) -> DataFrame:
+    """Late and misdated interviews of every file in a tables folder."""
+    return late_interviews_by_file(woman_records(spark, tables_dir), survey_files(spark, tables_dir), months)
+
+
+def run_age_consistency_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows with inconsistent ages over a tables folder."""
+    return age_consistency_rows(ingest_tables(spark, tables_dir))
 
 
 def run_answer_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,4 +295,6 @@ def run_split_by_state(spark: SparkSession, tables_dir: str, output: str | None
     output = output or fresh_folder(spark, "split_by_state")
     lines = current_lines(woman_records(spark, tables_dir), survey_files(spark, tables_dir))
     write_split(split_by_state(lines), output)
-    return spark.read.parquet(output).select(*SPLIT_COLUMNS)
+    types = {"state_code": "int", "file_state_code": "int", "file_id": "bigint", "record_id": "bigint"}
+    schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in SPLIT_COLUMNS)
+    return spark.read.schema(schema).parquet(output).select(*SPLIT_COLUMNS)

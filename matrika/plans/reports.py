@@ -7,9 +7,9 @@ so they are stored as one result set per analysis and state.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ from matrika.functions.parsing import area, is_report_state
 from matrika.plans.analyses import STATE_REPORT_ANALYSES, report
 from matrika.plans.ingest import catalog_as_of, file_catalog, survey_ingest, typed
 from matrika.session import fresh_folder
-from matrika.sources.tables import district_codes, survey_files, woman_records
+from matrika.sources.tables import district_codes, stored_table, survey_files, woman_records
 
 STATE_REPORT_COLUMNS: tuple[str, ...] = (
     "analysis",
@@ -107,13 +107,14 @@ def state_report_changes(records: DataFrame, files: DataFrame, t1, t2) -> DataFr
     mean_age differ (NULLs equal), give one row each.
     """
     tagged = _snapshot_survey(records, files, [t1, t2])
-    both = report(tagged, STATE_REPORT_ANALYSES, ["snapshot", "state"])
+    both = report(tagged, STATE_REPORT_ANALYSES, ["snapshot", "state"], keep=["value_mark"])
     key = ["analysis", "state", "code"]
     before = both.where(F.col("snapshot") == 0).select(
         *key,
         F.col("n").alias("n_before"),
         F.col("share").alias("share_before"),
         F.col("mean_age").alias("mean_age_before"),
+        F.col("value_mark").alias("_mark_before"),
         F.lit(True).alias("_in_before"),
     )
     after = both.where(F.col("snapshot") == 1).select(
@@ -121,6 +122,7 @@ def state_report_changes(records: DataFrame, files: DataFrame, t1, t2) -> DataFr
         F.col("n").alias("n_after"),
         F.col("share").alias("share_after"),
         F.col("mean_age").alias("mean_age_after"),
+        F.col("value_mark").alias("_mark_after"),
         F.lit(True).alias("_in_after"),
     )
     on = [before[k].eqNullSafe(after[f"_{k}"]) for k in key]
@@ -130,7 +132,8 @@ def state_report_changes(records: DataFrame, files: DataFrame, t1, t2) -> DataFr
         | joined["_in_after"].isNull()
         | ~F.col("n_before").eqNullSafe(F.col("n_after"))
         | ~F.col("share_before").eqNullSafe(F.col("share_after"))
-        | ~F.col("mean_age_before").eqNullSafe(F.col("mean_age_after"))
+        # Equal marks mean equal values; means of equal values may differ in the last digit.
+        | (F.col("mean_age_before").isNotNull() & ~F.col("_mark_before").eqNullSafe(F.col("_mark_after")))
     )
     return joined.where(differs).select(
         *[F.when(F.col("_in_before"), F.col(k)).otherwise(F.col(f"_{k}")).alias(k) for k in key],
@@ -151,36 +154,43 @@ def write_report(result: DataFrame, path: str, mode: str = "errorifexists") -> N
 
 def read_report(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read a stored report back with its columns in the given order."""
-    return spark.read.parquet(path).select(*columns)
+    types = {"analysis": "string", "state": "string", "label": "string", "code": "int", "n": "bigint"}
+    types |= {"sample_size": "bigint", "share": "double", "mean_age": "double"}
+    return spark.read.schema(", ".join(f"{c} {types[c]}" for c in columns)).parquet(path).select(*columns)
 
 
 # --- a stored report refreshed state by state ---------------------------------
 #
-# The store keeps numbered versions, each a complete report written once as
-# ``<store>/version=<n>/analysis=.../state=...``. A refresh writes the next
-# version from the newest one: unchanged result sets of unlisted states are
-# copied, listed states are recomputed. Nothing already written is touched, so
-# a refresh that fails midway leaves the newest complete version in place.
+# The store keeps numbered versions, each a complete report written once under
+# ``<store>/results/attempt=<id>`` and then entered in the small table
+# ``<store>/versions``. A refresh writes the next version from the newest one:
+# result sets of unlisted states are copied, listed states are recomputed. Only
+# entered versions are read, so a refresh that stops midway changes nothing,
+# and a version without rows is one like any other.
+
+_VERSIONS = "version bigint, attempt string"
+_STORED_REPORT = (
+    "analysis string, state string, code int, label string, n bigint, share double, mean_age double, attempt string"
+)
+
+
+def _latest(spark: SparkSession, store: str):
+    return stored_table(spark, f"{store}/versions", _VERSIONS).orderBy(F.desc("version")).first()
 
 
-def read_report_store(spark: SparkSession, store: str) -> DataFrame | None:
-    """The newest version of a stored report, or None if the store is empty."""
-    try:
-        stored = spark.read.parquet(store)
-    except AnalysisException:
-        return None
-    latest = stored.agg(F.max("version")).first()[0]
-    if latest is None:
-        return None
-    return stored.where(F.col("version") == latest).select(*STATE_REPORT_COLUMNS)
+def read_report_store(spark: SparkSession, store: str) -> DataFrame:
+    """The newest version of a stored report; empty while there is none."""
+    latest = _latest(spark, store)
+    rows = stored_table(spark, f"{store}/results", _STORED_REPORT)
+    return rows.where(F.col("attempt") == (latest.attempt if latest else "")).select(*STATE_REPORT_COLUMNS)
 
 
-def _next_version(spark: SparkSession, store: str) -> int:
-    try:
-        latest = spark.read.parquet(store).agg(F.max("version")).first()[0]
-    except AnalysisException:
-        latest = None
-    return 1 if latest is None else latest + 1
+def store_report_version(spark: SparkSession, result: DataFrame, store: str) -> None:
+    """Write a complete report as the newest version of the store."""
+    latest, attempt = _latest(spark, store), uuid.uuid4().hex
+    write_report(result, f"{store}/results/attempt={attempt}")
+    entry = spark.createDataFrame([(latest.version + 1 if latest else 1, attempt)], _VERSIONS)
+    entry.coalesce(1).write.mode("append").parquet(f"{store}/versions")
 
 
 def refresh_state_results(
@@ -195,12 +205,8 @@ def refresh_state_results(
     """
     states = list(states)
     fresh = state_report(survey.where(F.col("state").isin(states)))
-    previous = read_report_store(spark, store)
-    merged = fresh
-    if previous is not None:
-        merged = previous.where(~F.col("state").isin(states)).unionByName(fresh)
-    version = _next_version(spark, store)
-    write_report(merged, f"{store.rstrip('/')}/version={version}")
+    others = read_report_store(spark, store).where(~F.col("state").isin(states))
+    store_report_version(spark, others.unionByName(fresh), store)
     return read_report_store(spark, store).where(F.col("state").isin(states))
 
 
@@ -263,6 +269,6 @@ def run_refresh_state_results(
     if store is None:
         store = fresh_folder(spark, "report_store")
         earlier = state_report_as_of(records, files, delivery_midpoint(files))
-        write_report(earlier.drop("as_of"), f"{store}/version=1")
+        store_report_version(spark, earlier.drop("as_of"), store)
     states = list(states) if states is not None else list(REPORT_STATES.values())
     return refresh_state_results(spark, survey_ingest(records, files), states, store)

@@ -1,20 +1,21 @@
 """Reading delivered survey files as header CSV, columns matched by name.
 
 A multi-file CSV read binds columns by position, so a file whose header
-lists columns in another order would be misread. Each delivered file is
-therefore read with its own header and the files are stacked by column
-name; a column a file lacks is NULL in its rows. Every value stays text,
-as delivered.
+lists columns in another order would be misread. Deliveries are therefore read
+as numbered fields, and each column is taken from its place in the header of
+its own file. Answers stay text, as delivered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matrika.codebooks import RAW_COLUMNS
+
 
 def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
     """One header CSV file (or folder of same-header files), all columns as text."""
@@ -26,17 +27,41 @@ def combine_states(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def read_state_files(spark: SparkSession, paths_by_file: Mapping[int, str]) -> DataFrame:
-    """Read delivered files, each with its own header, tagged with its ``file_id``.
+def read_deliveries(spark: SparkSession, landing: str, files: DataFrame) -> DataFrame:
+    """All lines of all delivered CSV files in one scan, with columns picked by header name.
 
-    The per-file reads are planned together as one union, so Spark still
-    scans the files in parallel.
+    ``landing`` has one folder ``file_id=<n>`` for each delivery, and ``files``
+    gives each delivery's header. Returns the raw columns with file_id, line
+    (its text) and malformed: whether a line has more or fewer fields than its header. A
+    column that a header lacks is NULL. Quoted fields may hold commas, quotes
+    (doubled) and line breaks.
     """
-    frames = [
-        read_survey_csv(spark, path).withColumn("file_id", F.lit(file_id).cast("bigint"))
-        for file_id, path in paths_by_file.items()
-    ]
-    return combine_states(frames)
+    names = F.transform(F.split("header", ","), lambda name: F.regexp_replace(name, r"^\s+|\s+$", ""))
+    headers = files.select("file_id", names.alias("names"))
+    # One field more than any header has, so that a line too long is seen as such.
+    width = (headers.agg(F.max(F.size("names"))).first()[0] or 0) + 1
+    fields = [f"field{i}" for i in range(width)]
+    lines = (
+        spark.read.schema(", ".join(f"{name} string" for name in [*fields, "line"]) + ", file_id bigint")
+        .options(header=True, multiLine=True, escape='"', columnPruning=False, columnNameOfCorruptRecord="line")
+        .csv(landing)
+    )
+    # The text is kept for every line whose number of fields differs from the width.
+    unquoted = F.regexp_replace("line", r'"(?:[^"]++|"")*+"', "")
+    count = F.when(F.col("line").isNull(), width).otherwise(F.length(F.regexp_replace(unquoted, "[^,]", "")) + 1)
+    types = {"record_id": "bigint", "district_code": "int", "interviewed_at": "timestamp"}
+    values = F.array(*fields)
+    return lines.join(headers, "file_id").select(
+        *[
+            F.get(values, F.array_position("names", name).cast("int") - 1)
+            .try_cast(types.get(name, "string"))
+            .alias(name)
+            for name in RAW_COLUMNS
+        ],
+        "file_id",
+        F.coalesce("line", F.array_join(values, ",", "")).alias("line"),
+        (count != F.size("names")).alias("malformed"),
+    )
 
 
 def write_by_state(df: DataFrame, path: str, column: str = "state_code", fmt: str = "parquet",

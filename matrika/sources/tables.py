@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -10,18 +11,17 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session can run at once.
+def stored_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that a job keeps at ``path``; empty while nothing is there yet.
 
-    A large table arrives in many splits and passes through unchanged. A small
-    one stored as a single row group would otherwise be parsed and aggregated
-    by one task. Apply it after joins: a spread side that turns out small
-    could otherwise be chosen as the broadcast side of a join.
+    Any other fault in reading it is an error, so a damaged store never looks new.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def woman_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,10 +7,13 @@ hands each micro-batch to :func:`_apply_batch`, which appends to a store:
 
 * ``lines``: typed survey rows of report-state files, partitioned by state
   code, tagged with batch and attempt;
-* ``quarantine``: lines without a report state, with their reason;
+* ``quarantine``: lines of files that name no report state, with their reason;
+* ``waiting``: raw lines that landed before the manifest listed their file.
+  Readers tie them to their state once it does, so none is lost;
 * ``partials``: per file, the mergeable aggregates of the five report
   analyses (see ``matrika.plans.analyses.partial_facts``);
-* ``commits``: one row per finished batch, naming the attempt that wrote it.
+* ``commits``: one row per finished batch, naming the attempt that wrote it;
+* ``report``: the state report as of each finished batch.
 
 A batch re-run after a stop writes under a new attempt; readers keep only
 committed attempts, so no row is lost or doubled and nothing is deleted.
@@ -24,50 +27,73 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matrika.functions.parsing import is_report_state
 from matrika.plans.analyses import STATE_REPORT_ANALYSES, finish_partials, partial_facts
-from matrika.plans.ingest import INGEST_COLUMNS, QUARANTINE_COLUMNS, classify_lines, typed
-from matrika.plans.reports import STATE_REPORT_COLUMNS
-
-
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+from matrika.plans.deliveries import records_schema
+from matrika.plans.ingest import (
+    INGEST_COLUMNS,
+    INGEST_SCHEMA,
+    QUARANTINE_COLUMNS,
+    classify_lines,
+    quarantine_rows,
+    survey_ingest,
+    typed,
+)
+from matrika.plans.reports import STATE_REPORT_COLUMNS, read_report_store, store_report_version
+from matrika.sources.tables import stored_table
+
+
+_TAG = "batch_id bigint, attempt string"
+_SCHEMAS = {
+    "lines": f"{INGEST_SCHEMA}, {_TAG}",
+    "quarantine": f"file_id bigint, record_id bigint, path string, reason string, state_code int, {_TAG}",
+    "waiting": f"{records_schema()}, {_TAG}",
+    "partials": "file_id bigint, state string, analysis int, code int, n bigint, value_sum double,"
+    f" value_count bigint, {_TAG}",
+}
 
 
 def _apply_batch(batch: DataFrame, batch_id: int, manifest_path: str, store: str) -> None:
     spark = batch.sparkSession
-    commits = _read(spark, f"{store}/commits")
-    if commits is not None and not commits.where(F.col("batch_id") == batch_id).isEmpty():
+    commits = stored_table(spark, f"{store}/commits", _TAG)
+    if not commits.where(F.col("batch_id") == batch_id).isEmpty():
         return
-    attempt = uuid.uuid4().hex
-    files = spark.read.parquet(manifest_path)
-    classified = classify_lines(batch, files)
+    tag = {"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(uuid.uuid4().hex)}
+    classified = classify_lines(batch, survey_files_at(spark, manifest_path))
     # Superseded lines are kept here; readers drop them once the manifest names a replacement.
-    tag = {"batch_id": F.lit(batch_id), "attempt": F.lit(attempt)}
     report_file = (F.col("outcome") == "report") | (
         (F.col("outcome") == "superseded") & is_report_state("state_code")
     )
     survey = typed(classified.where(report_file).drop("outcome", "path"))
     survey.withColumns(tag).write.mode("append").partitionBy("state_code").parquet(f"{store}/lines")
     (
-        classified.where(F.col("outcome").isin("unknown_file", "no_state", "other_state"))
+        classified.where(F.col("outcome").isin("no_state", "other_state"))
         .select(*QUARANTINE_COLUMNS[:3], F.col("outcome").alias("reason"), "state_code")
         .withColumns(tag)
         .write.mode("append")
         .parquet(f"{store}/quarantine")
     )
+    waiting = classified.where(F.col("outcome") == "unknown_file").select(*batch.columns)
+    waiting.withColumns(tag).write.mode("append").parquet(f"{store}/waiting")
     partials = partial_facts(survey, STATE_REPORT_ANALYSES, ["file_id", "state"])
     partials.withColumns(tag).write.mode("append").parquet(f"{store}/partials")
-    spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string").write.mode(
-        "append"
-    ).parquet(f"{store}/commits")
+    spark.range(1).select(*[value.alias(name) for name, value in tag.items()]).write.mode("append").parquet(
+        f"{store}/commits"
+    )
+    store_report_version(spark, stream_state_report(spark, store, manifest_path), f"{store}/report")
+
+
+def survey_files_at(spark: SparkSession, manifest_path: str) -> DataFrame:
+    """The manifest as it stands now; empty before its first row."""
+    return stored_table(
+        spark,
+        manifest_path,
+        "file_id bigint, path string, delivered_at timestamp, header string, declared_rows bigint,"
+        " replaces_file_id bigint",
+    )
 
 
 def start_stream_ingest(
@@ -95,43 +121,46 @@ def start_stream_ingest(
     )
 
 
-def _committed(spark: SparkSession, store: str, part: str) -> DataFrame | None:
-    rows = _read(spark, f"{store}/{part}")
-    commits = _read(spark, f"{store}/commits")
-    if rows is None or commits is None:
-        return None
-    return rows.join(commits, ["batch_id", "attempt"], "left_semi")
+def _committed(spark: SparkSession, store: str, part: str) -> DataFrame:
+    commits = stored_table(spark, f"{store}/commits", _TAG)
+    return stored_table(spark, f"{store}/{part}", _SCHEMAS[part]).join(
+        commits, ["batch_id", "attempt"], "left_semi"
+    )
 
 
-def _replaced(spark: SparkSession, manifest_path: str) -> DataFrame:
-    files = spark.read.parquet(manifest_path)
+def _replaced(files: DataFrame) -> DataFrame:
     return files.where(F.col("replaces_file_id").isNotNull()).select(
         F.col("replaces_file_id").alias("file_id")
     )
 
 
-def stream_table(spark: SparkSession, store: str, manifest_path: str) -> DataFrame | None:
+def stream_table(spark: SparkSession, store: str, manifest_path: str) -> DataFrame:
     """The survey table the stream has built so far, superseded files' rows removed."""
-    rows = _committed(spark, store, "lines")
-    if rows is None:
-        return None
-    return rows.join(_replaced(spark, manifest_path), "file_id", "left_anti").select(*INGEST_COLUMNS)
+    files = survey_files_at(spark, manifest_path)
+    known = _committed(spark, store, "lines").join(_replaced(files), "file_id", "left_anti")
+    late = survey_ingest(_committed(spark, store, "waiting"), files)
+    return known.select(*INGEST_COLUMNS).unionByName(late.select(*INGEST_COLUMNS))
 
 
-def stream_quarantine(spark: SparkSession, store: str, manifest_path: str) -> DataFrame | None:
+def stream_quarantine(spark: SparkSession, store: str, manifest_path: str) -> DataFrame:
     """Quarantined lines so far; lines of files since replaced are not kept."""
-    rows = _committed(spark, store, "quarantine")
-    if rows is None:
-        return None
-    return rows.join(_replaced(spark, manifest_path), "file_id", "left_anti").select(
-        *QUARANTINE_COLUMNS
-    )
+    files = survey_files_at(spark, manifest_path)
+    known = _committed(spark, store, "quarantine").join(_replaced(files), "file_id", "left_anti")
+    late = quarantine_rows(_committed(spark, store, "waiting"), files)
+    return known.select(*QUARANTINE_COLUMNS).unionByName(late.select(*QUARANTINE_COLUMNS))
 
 
-def stream_state_report(spark: SparkSession, store: str, manifest_path: str) -> DataFrame | None:
+def stream_state_report(spark: SparkSession, store: str, manifest_path: str) -> DataFrame:
     """The state report over the files streamed so far, from per-file partials."""
-    partials = _committed(spark, store, "partials")
-    if partials is None:
-        return None
-    current = partials.join(_replaced(spark, manifest_path), "file_id", "left_anti")
-    return finish_partials(current, STATE_REPORT_ANALYSES, ["state"]).select(*STATE_REPORT_COLUMNS)
+    files = survey_files_at(spark, manifest_path)
+    known = _committed(spark, store, "partials").join(_replaced(files), "file_id", "left_anti")
+    late = survey_ingest(_committed(spark, store, "waiting"), files)
+    partials = known.drop("batch_id", "attempt").unionByName(
+        partial_facts(late, STATE_REPORT_ANALYSES, ["file_id", "state"])
+    )
+    return finish_partials(partials, STATE_REPORT_ANALYSES, ["state"]).select(*STATE_REPORT_COLUMNS)
+
+
+def stored_stream_report(spark: SparkSession, store: str) -> DataFrame:
+    """The state report that the last finished batch stored."""
+    return read_report_store(spark, f"{store}/report")

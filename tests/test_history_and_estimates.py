@@ -53,7 +53,7 @@ def test_refresh_replaces_only_listed_states(spark, tables):
     store = os.path.join(tempfile.mkdtemp(prefix="store-"), "report")
     mid = reports.delivery_midpoint(files)
     old = reports.state_report_as_of(recs, files, mid).drop("as_of")
-    reports.write_report(old, f"{store}/version=1")
+    reports.store_report_version(spark, old, store)
     survey = ingest.survey_ingest(recs, files)
     got = reports.refresh_state_results(spark, survey, ["Bihar", "Assam"], store)
     full = reports.state_report(survey)

@@ -41,6 +41,7 @@ def test_prepare_operators(spark):
     assert P.filter_code(parsed, "b", 2).count() == 1
     assert P.select_columns(df, ["keep"]).columns == ["keep"]
     assert P.clean_records(df, [F.col("keep") == "x"], ["a"]).collect()[0].a == "1.0"
+    assert P.clean_records(df, [F.col("b") != "x"]).count() == 1  # a NULL rule drops the row
 
 
 def test_ordinal_and_offsets_are_dense_and_ordered(spark):

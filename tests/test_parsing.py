@@ -14,6 +14,8 @@ def test_measure_and_code(spark):
         ("17.5", 17.5, None), ("1d", None, None), ("NaN", None, None), ("Infinity", None, None),
         ("-", None, None), ("", None, None), ("NA", None, None), ("1.2.3", None, None),
         ("1e400", None, None), ("0x1p3", None, None), ("99999999999", 99999999999.0, None),
+        ("214748364", 214748364.0, 214748364), ("2147483647", 2147483647.0, 2147483647),
+        ("3000000000", 3e9, None), ("300000000000", 3e11, None),
         (None, None, None),
     ]
     df = spark.createDataFrame([(t,) for t, _, _ in cases], "t string")

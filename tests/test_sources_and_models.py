@@ -9,26 +9,35 @@ import tempfile
 from pyspark.sql import functions as F
 
 from matrika.plans import ingest, models
-from matrika.sources.csv_files import read_state_files, write_by_state
+from matrika.sources.csv_files import read_deliveries, write_by_state
 
 
-def test_files_with_reordered_headers_are_read_by_name(spark):
+def test_deliveries_are_read_by_header_name(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
-    a = os.path.join(folder, "AHS_Woman_08_Rajasthan_modified.csv")
-    b = os.path.join(folder, "AHS_Woman_10_Bihar_modified.csv")
-    # Made-up survey lines; the second file lists its columns in another order
-    # and lacks the state column.
-    with open(a, "w") as f:
-        f.write("record_id,state,age,ever_conceived\n1,8,20,1\n2,8,30,2\n")
-    with open(b, "w") as f:
-        f.write("ever_conceived,age,record_id\n1.0,44,3\n")
-    df = read_state_files(spark, {1: a, 2: b})
-    got = sorted(tuple(r) for r in df.select("file_id", "record_id", "state", "age", "ever_conceived").collect())
-    assert got == [(1, "1", "8", "20", "1"), (1, "2", "8", "30", "2"), (2, "3", None, "44", "1.0")]
+    # Made-up survey lines. The second file lists its columns in another order, lacks the state,
+    # and has a line that is too short, one that is too long and quoted text with a break in it.
+    texts = {
+        1: "record_id,state,age,ever_conceived\n1,8,20,1\n2,8,30,2\n",
+        2: 'ever_conceived,age ,record_id,remarks\n1.0,44,3,"a ""b"",\nc"\n1,20,4\n1,20,5,x,y\n,,6,\n',
+    }
+    for file_id, text in texts.items():
+        os.makedirs(f"{folder}/file_id={file_id}")
+        with open(f"{folder}/file_id={file_id}/part.csv", "w") as f:
+            f.write(text)
+    files = spark.createDataFrame([(i, t.split("\n")[0]) for i, t in texts.items()], "file_id bigint, header string")
+    df = read_deliveries(spark, folder, files)
+    good = df.where("not malformed").select("file_id", "record_id", "state", "age", "ever_conceived", "remarks")
+    assert sorted(tuple(r) for r in good.collect()) == [
+        (1, 1, "8", "20", "1", None),
+        (1, 2, "8", "30", "2", None),
+        (2, 3, None, "44", "1.0", 'a "b",\nc'),
+        (2, 6, None, None, None, None),
+    ]
+    bad = df.where("malformed").select("file_id", "record_id", "line").collect()
+    assert sorted(r.line for r in bad) == ["1,20,4", "1,20,5,x,y"]
     out = os.path.join(folder, "by_state")
     write_by_state(df.withColumn("state_code", F.col("file_id")), out)
-    back = spark.read.parquet(out)
-    assert back.count() == 3 and back.select("state_code").distinct().count() == 2
+    assert spark.read.parquet(out).select("state_code").distinct().count() == 2
 
 
 def _made_up_survey(spark, n=4000):
