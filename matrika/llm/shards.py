@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matrika.llm.storage import read_table
+from matrika.llm.storage import read_table, stored
 from matrika.session import fresh_folder
 
 #: Low bits that carry the shard's number through the comparison of its hash.
@@ -75,6 +75,8 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     offsets = rows.groupBy("shard", "bucket").agg(F.count("*").alias("rows")).select(
         "shard", "bucket", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("offset")
     )
+    # Written, its real size is known, and the texts need not be shuffled to meet it.
+    offsets = stored(offsets, "shard_offsets")
     return rows.join(offsets, ["shard", "bucket"]).select(
         "doc_id", "text", "shard", (F.col("offset") + F.col("place")).alias("slot")
     )
