@@ -23,7 +23,7 @@ from matrika.llm.storage import read_table, stored
 from matrika.llm.text_arrays import byte_run_hashes, mix, slices, text_bytes
 
 _FIELDS = (
-    "doc_id long, n_chars long, edited_sha256 string, fingerprint binary,"
+    "doc_id long, n_chars long, edited_sha256 binary, fingerprint binary,"
     " edited_fingerprint binary, near_edited double, near_next double"
 )
 
@@ -87,7 +87,7 @@ def _compared(
     return [
         doc_ids,
         pa.array(list(map(len, texts)), pa.int64()),
-        pa.array([hashlib.sha256(text.encode()).hexdigest() for text in edited], pa.string()),
+        pa.array([hashlib.sha256(text.encode()).digest() for text in edited], pa.binary()),
         pa.array([row.tobytes() for row in own], pa.binary()),
         pa.array([row.tobytes() for row in changed], pa.binary()),
         pa.array(likeness(own, changed)),
@@ -133,7 +133,7 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*columns, parts, none, none], [*names, "part", "first", "last"])
                 held = doc_ids[-1:], texts[-1], own[-1:], rows.column("part")[-1:]
         if held is not None:
-            empty = [pa.nulls(1, kind) for kind in (pa.int64(), pa.string(), pa.binary(), pa.binary())]
+            empty = [pa.nulls(1, kind) for kind in (pa.int64(), pa.binary(), pa.binary(), pa.binary())]
             yield pa.RecordBatch.from_arrays(
                 [held[0], *empty, *[pa.nulls(1, pa.float64())] * 2, held[3], pa.array([first]), pa.array([held[1]])],
                 [*names, "part", "first", "last"],
@@ -164,7 +164,7 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
         .mapInArrow(finish, _FIELDS)
     )
     return passed.where("last is null").select(names).unionByName(edges).withColumns(
-        {name: F.lower(F.hex(name)) for name in ("fingerprint", "edited_fingerprint")}
+        {name: F.lower(F.hex(name)) for name in ("edited_sha256", "fingerprint", "edited_fingerprint")}
     )
 
 
