@@ -1,7 +1,7 @@
 """Estimates and sweeps: sample-size sweep, sampled willingness, respondent counts.
 
 These jobs trade exactness for speed where their purpose allows, and say
-how: a Bernoulli row sample, HyperLogLog++ sketches, mergeable quantile
+how: a Bernoulli row sample, theta sketches, mergeable quantile
 summaries. The sample-size sweep is exact.
 """
 
@@ -16,11 +16,15 @@ from matrika.codebooks import WILLINGNESS_LABELS
 from matrika.functions.labels import decode
 from matrika.operators.ordinal import ordinal, running_offsets
 from matrika.plans.analyses import (
+    STATE_REPORT_ANALYSES,
+    WILLINGNESS_AGE,
     conception_age_quantiles,
+    finish_partials,
     mean_age_by_willingness,
+    partial_facts,
 )
 from matrika.plans.ingest import INGEST_COLUMNS, survey_ingest
-from matrika.plans.reports import STATE_REPORT_COLUMNS, state_report, write_report, read_report
+from matrika.plans.reports import read_report, write_report
 from matrika.session import fresh_folder
 from matrika.sources.tables import survey_files, woman_records
 
@@ -87,12 +91,16 @@ def willingness_by_sample_size(
     )
 
 
-def willingness_on_sample(survey: DataFrame, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
+def willingness_on_sample(
+    records: DataFrame, files: DataFrame, fraction: float = 0.01, seed: int | None = None
+) -> DataFrame:
     """Mean age by willingness estimated from a Bernoulli sample of survey rows.
 
-    n_estimate scales the sampled count by 1 / fraction.
+    The raw lines are sampled before they meet the manifest, so only sampled
+    lines are joined and parsed. n_estimate scales the sampled count by
+    1 / fraction.
     """
-    sampled = survey.sample(withReplacement=False, fraction=fraction, seed=seed)
+    sampled = survey_ingest(records.sample(withReplacement=False, fraction=fraction, seed=seed), files)
     return mean_age_by_willingness(sampled).select(
         "code",
         "label",
@@ -102,59 +110,41 @@ def willingness_on_sample(survey: DataFrame, fraction: float = 0.01, seed: int |
     )
 
 
-def respondents_per_state(survey: DataFrame, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
-    """Approximate distinct record numbers per state.
+def respondents_per_state(survey: DataFrame, log_entries: int = 15) -> DataFrame:
+    """Approximate distinct record numbers per state, in one pass.
 
-    A HyperLogLog++ sketch per state (relative standard deviation ``rsd``) is
-    merged map-side like any sum. States whose estimate is under
-    ``exact_below`` are then counted exactly; their few distinct records make
-    that second aggregation cheap.
+    Each state has a theta sketch of up to 2 ** ``log_entries`` hashes, merged
+    map-side like any sum. With fewer distinct records than that the count is
+    exact; with more its relative standard deviation is about 0.6%.
     """
-    approx = survey.groupBy("state").agg(
-        F.approx_count_distinct("record_id", rsd).alias("approx_respondents")
-    )
-    # At most one row per report state, so the small states fit any broadcast.
-    small = approx.where(F.col("approx_respondents") < exact_below).select("state")
-    exact = (
-        survey.select("state", "record_id")
-        .join(F.broadcast(small), "state", "left_semi")
-        .groupBy("state")
-        .agg(F.countDistinct("record_id").alias("exact"))
-    )
-    return approx.join(exact, "state", "left").select(
-        "state",
-        F.coalesce("exact", "approx_respondents").cast("bigint").alias("approx_respondents"),
+    sketch = F.theta_sketch_agg("record_id", log_entries)
+    return survey.groupBy("state").agg(
+        F.theta_sketch_estimate(sketch).cast("bigint").alias("approx_respondents")
     )
 
 
 def full_report(survey: DataFrame, sizes: Sequence[int] = DEFAULT_SAMPLE_SIZES) -> DataFrame:
-    """Both original scripts' data work: state report, willingness means and their sweep."""
+    """State report, willingness means over all states, and their sample-size sweep.
+
+    One aggregation by state serves the report and the means; the means' few
+    partial sums are then added up over the states.
+    """
     cols = ["analysis", "sample_size", "state", "code", "label", "n", "share", "mean_age"]
-    null_long = F.lit(None).cast("bigint")
-    null_str = F.lit(None).cast("string")
-    null_double = F.lit(None).cast("double")
-    states = state_report(survey).withColumn("sample_size", null_long)
-    willing = mean_age_by_willingness(survey).select(
-        F.lit("mean_age_by_willingness").alias("analysis"),
-        null_long.alias("sample_size"),
-        null_str.alias("state"),
-        "code",
-        "label",
-        "n",
-        null_double.alias("share"),
-        "mean_age",
-    )
+    analyses = [*STATE_REPORT_ANALYSES, WILLINGNESS_AGE]
+    across_states = F.col("analysis") == analyses.index(WILLINGNESS_AGE)
+    partials = partial_facts(survey, analyses, ["state"]).withColumn("state", F.when(~across_states, F.col("state")))
+    means = finish_partials(partials, analyses, ["state"]).withColumn("sample_size", F.lit(None).cast("bigint"))
     sweep = willingness_by_sample_size(survey, sizes).select(
         F.lit("willingness_by_sample_size").alias("analysis"),
         "sample_size",
-        null_str.alias("state"),
+        F.lit(None).cast("string").alias("state"),
         "code",
         "label",
         "n",
-        null_double.alias("share"),
+        F.lit(None).cast("double").alias("share"),
         "mean_age",
     )
-    return states.select(*cols).unionByName(willing).unionByName(sweep)
+    return means.select(*cols).unionByName(sweep)
 
 
 # --- entry points over a tables folder ------------------------------------------
@@ -201,7 +191,7 @@ def run_full_report(
 
 def run_willingness_on_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01) -> DataFrame:
     """Sampled willingness means over a tables folder."""
-    return willingness_on_sample(_survey(spark, tables_dir), fraction)
+    return willingness_on_sample(woman_records(spark, tables_dir), survey_files(spark, tables_dir), fraction)
 
 
 def run_respondents_per_state_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,7 +206,6 @@ def run_conception_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 __all__ = [
     "DEFAULT_SAMPLE_SIZES",
-    "STATE_REPORT_COLUMNS",
     "first_rows",
     "full_report",
     "respondents_per_state",

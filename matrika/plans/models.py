@@ -10,7 +10,8 @@
   t value and p value.
 
 Both fit with distributed aggregations (MLlib's tree aggregates); only
-model-sized vectors reach the driver.
+model-sized vectors reach the driver. The few columns a model uses are
+checkpointed first, so its many passes don't parse the survey again.
 """
 
 from __future__ import annotations
@@ -19,13 +20,14 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matrika.codebooks import WILLINGNESS_LABELS
 from matrika.functions.labels import decode
 from matrika.functions.parsing import area
 from matrika.plans.ingest import survey_ingest
+from matrika.session import checkpoint_root
 from matrika.sources.tables import survey_files, woman_records
 
 FACTORS: tuple[str, ...] = ("state", "area", "occupation_status", "highest_qualification")
@@ -39,6 +41,12 @@ def _factor_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def _features(df: DataFrame, *columns: str) -> DataFrame:
+    """The factor levels and ``columns``, checkpointed in the session's shared folder."""
+    checkpoint_root(df.sparkSession)
+    return df.select(*columns, *[f"{f}_level" for f in FACTORS]).checkpoint(eager=True)
+
+
 def _encoder(
     numeric: list[str], drop_last: bool, unseen: str = "keep", factors=FACTORS,
     order: str = "alphabetAsc",
@@ -62,32 +70,26 @@ def willingness_classifier(survey: DataFrame, test_fraction: float = 0.2, seed:
     per willingness code its held-out support, precision and recall.
     """
     w = F.col("willing_to_get_pregnant")
-    rows = (
-        _factor_columns(survey.where(w.between(1, 4) & F.col("age").isNotNull()))
-        .withColumn("label", (w - 1).cast("double"))
-    )
+    known = _factor_columns(survey.where(w.between(1, 4) & F.col("age").isNotNull()))
+    rows = _features(known.withColumn("label", (w - 1).cast("double")), "age", "label")
     train, test = rows.randomSplit([1 - test_fraction, test_fraction], seed=seed)
     model = Pipeline(
         stages=_encoder(["age"], drop_last=False)
         + [LogisticRegression(family="multinomial", maxIter=50, regParam=0.001)]
     ).fit(train)
-    scored = model.transform(test).select("label", "prediction")
-    overall = scored.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
-    )
+    # At most one row per pair of codes.
+    scored = model.transform(test).groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+
+    def share(of: Column) -> Column:
+        return F.sum(F.when(of, F.col("n")).otherwise(0)) / F.sum("n")
+
+    right = F.col("label") == F.col("prediction")
+    overall = scored.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), share(right).alias("accuracy"))
     # The most frequent training label: one scalar.
     majority = train.groupBy("label").count().orderBy(F.desc("count"), "label").first()[0]
-    baseline = scored.agg(
-        F.avg((F.col("label") == F.lit(majority)).cast("double")).alias("baseline")
-    )
-    per_class = scored.groupBy("label").agg(
-        F.count(F.lit(1)).alias("support"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("recall"),
-    )
-    predicted = scored.groupBy(F.col("prediction").alias("label")).agg(
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("precision")
-    )
+    baseline = scored.agg(share(F.col("label") == F.lit(majority)).alias("baseline"))
+    per_class = scored.groupBy("label").agg(F.sum("n").alias("support"), share(right).alias("recall"))
+    predicted = scored.groupBy("prediction").agg(share(right).alias("precision")).withColumnRenamed("prediction", "label")
     classes = per_class.join(predicted, "label", "full_outer").select(
         (F.col("label") + 1).cast("int").alias("code"), "support", "precision", "recall"
     )
@@ -130,19 +132,17 @@ def first_conception_age_model(survey: DataFrame) -> DataFrame:
     level (the reference, dropped from the design). Returns one row per term.
     """
     afc = F.col("age_at_first_conception")
-    rows = _factor_columns(survey.where(afc.isNotNull() & (afc != 0))).withColumn(
-        "label", afc.cast("double")
-    )
+    known = _factor_columns(survey.where(afc.isNotNull() & (afc != 0)))
+    rows = _features(known.withColumn("label", afc.cast("double")), "label")
     # Fitted and applied to the same rows, so no level is unseen; a slot for
     # unseen levels would be all zeros and make the normal equations singular.
-    # A factor with one level has no effect to estimate against its reference.
-    counts = rows.agg(*[F.countDistinct(f"{f}_level").alias(f) for f in FACTORS]).first()
-    varying = [f for f in FACTORS if counts[f] > 1]
-    # Levels indexed in descending order, so the dropped last index is the
+    # Levels are indexed in descending order, so the dropped last index is the
     # alphabetically first level: the reference of each factor.
-    stages = _encoder([], drop_last=True, unseen="error", factors=varying, order="alphabetDesc")
-    prepared = Pipeline(stages=stages).fit(rows)
-    design = prepared.transform(rows)
+    indexer = _encoder([], drop_last=True, unseen="error", order="alphabetDesc")[0].fit(rows)
+    # A factor with one level has no effect to estimate against its reference.
+    varying = [f for f, levels in zip(FACTORS, indexer.labelsArray) if len(levels) > 1]
+    indexed = indexer.transform(rows)
+    design = Pipeline(stages=_encoder([], drop_last=True, unseen="error", factors=varying)[1:]).fit(indexed).transform(indexed)
     regression = LinearRegression(solver="normal", fitIntercept=True, regParam=0.0).fit(design)
     attrs = design.schema["features"].metadata["ml_attr"]["attrs"]
     names = sorted((a["idx"], a["name"]) for group in attrs.values() for a in group)

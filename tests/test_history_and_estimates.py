@@ -139,12 +139,16 @@ def test_respondent_estimate_within_bounds(spark, tables):
         assert abs(got[state] - n) <= 0.03 * n
 
 
-def test_sample_of_everything_is_exact(spark, tables):
+def test_sample_scales_to_all_rows(spark, tables):
     survey = ingest.ingest_tables(spark, tables)
-    whole = estimates.willingness_on_sample(survey, fraction=1.0).select(
-        "code", "label", "n_sample", "mean_age")
-    exact = estimates.mean_age_by_willingness(survey)
-    assert as_bag(whole.collect()) == as_bag(exact.collect())
+    exact = {r.code: r for r in estimates.mean_age_by_willingness(survey).collect()}
+    lines = woman_records(spark, tables), survey_files(spark, tables)
+    for r in estimates.willingness_on_sample(*lines, fraction=1.0).collect():
+        assert (r.n_sample, r.n_estimate, r.label) == (exact[r.code].n, exact[r.code].n, exact[r.code].label)
+        assert abs(r.mean_age - exact[r.code].mean_age) < 1e-9
+    half = estimates.willingness_on_sample(*lines, fraction=0.5, seed=1).collect()
+    assert half and all(r.n_estimate == 2 * r.n_sample for r in half)
+    assert abs(sum(r.n_estimate for r in half) / sum(r.n for r in exact.values()) - 1) < 0.2
 
 
 def test_full_report_is_union_of_parts(spark, tables):
