@@ -7,7 +7,9 @@
    class that shares keys with the most others. Candidates grow with the
    members of a key, not with their pairs.
 4. The similarity of every candidate pair is computed on the full sets.
-5. Connected components of the confirmed links are the groups.
+5. Members of a key whom these links leave in different components are
+   compared with each other, in blocks of bounded size.
+6. Connected components of all confirmed links are the groups.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ from matrika.llm.similarity_sketch import band_keys, sketches
 from matrika.llm.storage import read_table, stored
 from matrika.llm.text_arrays import mix, shingle_sets, slices
 
+#: Elements of all sets of a key that are compared in one block; more are dealt to several.
+BLOCK_ELEMENTS = 1 << 20
+
 
 def _set_id(elements: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit fingerprint of each set of hashes."""
@@ -70,22 +75,86 @@ def shingle_table(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "node long, elements array<long>")
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of classes to compare: each member of a band key with the key's hub."""
-    entries = classes.where("n_shingles > 0").select("node", F.explode("bands").alias("key"))
+def key_members(classes: DataFrame) -> DataFrame:
+    """key, node, n_shingles and hub for the members of every band key that classes share."""
+    entries = classes.where("n_shingles > 0").select("node", "n_shingles", F.explode("bands").alias("key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     members = stored(entries.join(shared, "key"), "band_members")
     reach = members.groupBy("node").agg(F.sum("members").alias("reach"))
     ranked = members.join(reach, "node").select("key", "node", "reach")
     hubs = ranked.groupBy("key").agg(F.max(F.struct("reach", "node"))["node"].alias("hub"))
+    return members.join(hubs, "key").select("key", "node", "n_shingles", "hub")
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of classes to compare first: each member of a band key with the key's hub."""
     return (
-        members.join(hubs, "key")
-        .where("node != hub")
+        members.where("node != hub")
         .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
         .distinct()
     )
 
 
+def links_across(members: DataFrame, grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between members of one band key that are in different components so far.
+
+    ``grouped`` has the root of every node that has a link. Hubs are left out,
+    as they were compared with all members. The sets of a large key are dealt
+    to blocks, and every two blocks meet in one task.
+    """
+
+    def run(block: pa.Table) -> pa.Table:
+        block = block.sort_by("n_shingles").combine_chunks()
+        nodes, roots = block["node"].to_numpy(), block["root"].to_numpy()
+        sizes = block["n_shingles"].to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        places = np.unique(block["elements"].combine_chunks().flatten().to_numpy(), return_inverse=True)[1]
+        own = np.zeros(len(places), bool)
+        names, counts = np.unique(roots, return_counts=True)
+        found = []
+        # One side of every pair is outside the largest component.
+        for row in np.flatnonzero(roots != names[counts.argmax()]).tolist():
+            # Sets whose sizes differ more can't be similar enough.
+            first = np.searchsorted(100 * sizes, percent * sizes[row])
+            last = np.searchsorted(percent * sizes, 100 * sizes[row], "right")
+            if (roots[first:last] == roots[row]).all():
+                continue
+            mine = places[ends[row] : ends[row + 1]]
+            own[mine] = True
+            shared = own[places[ends[first] : ends[last]]]
+            common = np.add.reduceat(shared, ends[first:last] - ends[first], dtype=np.int64)
+            own[mine] = False
+            near = 100 * common >= percent * (sizes[first:last] + sizes[row] - common)
+            near &= roots[first:last] != roots[row]
+            found += [(nodes[row], other) for other in nodes[first:last][near]]
+        pairs = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    rooted = (
+        members.where("node != hub")
+        .join(grouped, "node", "left")
+        .select("key", "node", "n_shingles", F.coalesce("root", "node").alias("root"))
+    )
+    apart = (
+        rooted.groupBy("key")
+        .agg(F.min("root").alias("least"), F.max("root").alias("most"), F.sum("n_shingles").alias("elements"))
+        .where("least != most")
+        .select("key", F.ceil(F.col("elements") / BLOCK_ELEMENTS).alias("blocks"))
+    )
+    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    meetings = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+        lambda other: F.struct(F.least(block, other).alias("low"), F.greatest(block, other).alias("high")),
+    )
+    return (
+        rooted.join(apart, "key")
+        .select("key", "node", "n_shingles", "root", F.explode(meetings).alias("meeting"))
+        .join(sets, "node")
+        .groupBy("key", "meeting.low", "meeting.high")
+        .applyInArrow(run, "a long, b long")
+    )
+
+
 def near_duplicates(
     docs: DataFrame, width: int = 5, percent: int = 80, bins: int = 128, bands: int = 32
 ) -> DataFrame:
@@ -112,7 +181,8 @@ def near_duplicates(
         .groupBy("node", "n_shingles", "bands")
         .agg(F.min("doc_id").alias("first_id"))
     )
-    pairs = stored(candidate_pairs(classes), "candidates")
+    members = stored(key_members(classes), "key_members")
+    pairs = stored(candidate_pairs(members), "candidates")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = classes.join(nodes, "node", "left_semi").select(F.col("first_id").alias("wanted_id")).distinct()
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(
@@ -127,7 +197,11 @@ def near_duplicates(
         .where(100 * common >= percent * union)
         .select("a", "b")
     )
-    grouped = components(links).join(classes.select("node", "first_id"), "node")
+    linked = components(links)
+    across = stored(links_across(members, linked, sets, percent), "links_across")
+    if not across.isEmpty():
+        linked = components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(across))
+    grouped = linked.join(classes.select("node", "first_id"), "node")
     groups = grouped.join(grouped.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
     named = (
         classes.select("node", "first_id")
