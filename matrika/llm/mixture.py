@@ -1,9 +1,9 @@
 """Mixing sources to target weights by iterative proportional fitting.
 
 Token counts of all combinations of source, language and topic are raked until
-their totals along each of the three agree with the targets. A combination's
-raked count over its actual one is its weight, and documents are drawn with
-probabilities in proportion to it.
+their totals along each of the three agree with the targets in a sample of the
+wanted size. A combination's raked count over its actual one, 1 at most, is the
+probability with which its documents are drawn.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from matrika.llm.storage import read_table, stored
 DIMENSIONS = ("source", "lang", "topic")
 #: Powers that temper their shares by default; 1 keeps the corpus' own.
 TEMPERING = {"source": 0.7, "lang": 0.7, "topic": 1.0}
+#: Share of all tokens that is drawn to tempered shares by default.
+DRAWN = 0.6
 
 
 def text_topic() -> Column:
@@ -35,27 +37,73 @@ def text_topic() -> Column:
     )
 
 
-def rake(counts: np.ndarray, targets: Sequence[np.ndarray], rounds: int = 200) -> np.ndarray:
+def attainable(totals: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """``target`` shares of one axis with none above its entry in ``totals``.
+
+    What a value can't give is shared out among the others by their targets.
+    """
+    shares = np.zeros(len(totals))
+    left, free = 1.0, (totals > 0) & (target > 0)
+    while free.any():
+        shares[free] = left * target[free] / target[free].sum()
+        over = free & (shares >= totals)
+        if not over.any():
+            break
+        shares[over] = totals[over]
+        left, free = max(0.0, left - totals[over].sum()), free & ~over
+    return shares
+
+
+def rake(
+    counts: np.ndarray, targets: Sequence[np.ndarray], rounds: int = 200, size: float = 0.0
+) -> np.ndarray:
     """``counts`` scaled until its totals along each axis have the shares in ``targets``.
 
-    Targets of values without counts are shared out among the others. Where no
-    scaling can meet all targets, the last axis is met.
+    With a ``size``, the result is the make-up of a sample of that size, and no
+    entry is more than its count allows: such entries are taken whole and the
+    others are scaled further. Targets of values with too few or no counts are
+    shared out among the others. Where no scaling can meet all targets, the
+    last axis comes closest.
     """
-    fitted = counts / max(counts.sum(), 1)
     if not counts.any():
-        return fitted
+        return counts / 1.0
+    most = counts / size if size else np.where(counts > 0, np.inf, 0)
+    others = [tuple(i for i in range(counts.ndim) if i != axis) for axis in range(counts.ndim)]
+    wanted = [attainable(most.sum(axis=rest), target) for rest, target in zip(others, targets)]
+    scaled = counts / counts.sum()
+    fitted = np.minimum(scaled, most)
     for _ in range(rounds):
         before = fitted
-        for axis, target in enumerate(targets):
-            totals = fitted.sum(axis=tuple(i for i in range(fitted.ndim) if i != axis))
-            wanted = np.where(totals > 0, target, 0)
-            scale = np.divide(wanted / max(wanted.sum(), 1e-300), totals, out=np.zeros_like(totals), where=totals > 0)
-            fitted = fitted * scale.reshape([-1 if i == axis else 1 for i in range(fitted.ndim)])
+        for axis, (rest, goal) in enumerate(zip(others, wanted)):
+            whole = scaled >= most
+            taken = np.where(whole, fitted, 0).sum(axis=rest)
+            free = np.where(whole, 0, fitted).sum(axis=rest)
+            # Only what isn't taken whole can grow; if that alone is too much, everything shrinks.
+            grows = (free > 0) & (goal > taken)
+            part, base = np.where(grows, goal - taken, goal), np.where(grows, free, taken + free)
+            scale = np.divide(part, base, out=np.zeros_like(base), where=base > 0)
+            scaled = scaled * scale.reshape([-1 if i == axis else 1 for i in range(counts.ndim)])
+            fitted = np.minimum(scaled, most)
         if np.abs(fitted - before).max() < 1e-12:
             break
     return fitted
 
 
+def largest_size(counts: np.ndarray, targets: Sequence[np.ndarray]) -> float:
+    """The size of the largest sample in which every named value can have its target.
+
+    The last entry of each axis stands for all values without a name and sets no limit.
+    """
+    size = counts.sum()
+    for axis, target in enumerate(targets):
+        totals = counts.sum(axis=tuple(i for i in range(counts.ndim) if i != axis))
+        present = np.where(totals > 0, target, 0)
+        named = np.flatnonzero(present[:-1])
+        if len(named):
+            size = min(size, (totals[named] / present[named]).min() * present.sum())
+    return float(size)
+
+
 def tempered_targets(
     cells: DataFrame, column: str, power: float, floor: float = 0.01
 ) -> dict[str, float]:
@@ -82,7 +130,10 @@ def _group(value: Column, names: Sequence[str]) -> Column:
 
 
 def draw_mixture(
-    docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, seed: int = 3
+    docs: DataFrame,
+    targets: Mapping[str, Mapping[str, float]] | None = None,
+    seed: int = 3,
+    drawn_share: float | None = None,
 ) -> DataFrame:
     """Documents drawn so that their tokens meet target shares by source, language and topic.
 
@@ -90,8 +141,13 @@ def draw_mixture(
     values for each of source, lang and topic (see :func:`text_topic`); all
     other values and null together get what is left. By default the corpus'
     own shares are tempered. The result has the rows and columns of ``docs``
-    that were drawn, and mix_probability. Probabilities are as large as they
-    can be with none above 1, and a document without words counts one token.
+    that were drawn, and mix_probability. A document without words counts one
+    token.
+
+    ``drawn_share`` is the share of all tokens to draw. By default it is
+    ``DRAWN`` for tempered shares, and as much as the named values suffice for
+    with ``targets``. Combinations with too few tokens are taken whole and the
+    others make up for them, so a rare one never shrinks the sample.
 
     Only the counts of named combinations leave Spark's tasks; their number is
     bounded by the targets. Rows equal in doc_id, source and lang are drawn
@@ -102,6 +158,8 @@ def draw_mixture(
         "source", "lang", topic.alias("topic"), F.greatest(F.regexp_count("text", F.lit(r"\S+")), F.lit(1)).alias("tokens")
     )
     cells = stored(described.groupBy(*DIMENSIONS).agg(F.sum(F.coalesce("tokens", F.lit(1))).alias("tokens")), "mixture")
+    if not targets and drawn_share is None:
+        drawn_share = DRAWN
     targets = targets or {column: tempered_targets(cells, column, TEMPERING[column]) for column in DIMENSIONS}
     names = {column: list(targets[column]) for column in DIMENSIONS}
     keys = [_group(F.col(column), names[column]).alias(f"mix_{column}") for column in DIMENSIONS]
@@ -110,8 +168,11 @@ def draw_mixture(
     for *place, tokens in counted:
         counts[tuple(place)] = tokens
     shares = [np.array([*targets[c].values(), max(0.0, 1 - sum(targets[c].values()))]) for c in DIMENSIONS]
-    weights = np.divide(rake(counts, shares), counts, out=np.zeros_like(counts), where=counts > 0)
-    chances = weights / max(weights.max(), 1e-300)
+    size = largest_size(counts, shares) if drawn_share is None else drawn_share * counts.sum()
+    fitted = rake(counts, shares, size=size) * size
+    chances = np.divide(fitted, counts, out=np.zeros_like(counts), where=counts > 0)
+    # Rounding must not cost a combination that is taken whole any document.
+    chances = np.where(chances > 1 - 1e-9, 1.0, chances)
     rates = docs.sparkSession.createDataFrame(
         [(*map(int, place), float(chances[tuple(place)])) for place in np.argwhere(counts > 0)],
         ", ".join(f"mix_{column} int" for column in DIMENSIONS) + ", mix_probability double",
