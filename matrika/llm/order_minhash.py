@@ -49,14 +49,14 @@ def fingerprints(texts: pa.Array, k: int = 8, parts: int = 128, picked: int = 2)
             own = byte_run_hashes(data[start:end], np.array([0]), np.array([end - start]))
         else:
             own = kmers[start : start + count]
-        low = np.uint64((1 << count.bit_length()) - 1)
-        # Sorting hash and position as one number groups equal k-mers in text order.
-        grouped = np.sort(own & ~low | np.arange(count, dtype=np.uint64))
-        place, grouped = grouped & low, grouped & ~low
+        # A stable sort groups equal k-mers in text order.
+        place = np.argsort(own, kind="stable")
+        grouped = own[place]
         fresh = np.flatnonzero(np.append(True, grouped[1:] != grouped[:-1]))
         occurrence = np.arange(count) - np.repeat(fresh, np.diff(np.append(fresh, count)))
-        ordered = np.sort(mix(grouped + occurrence.astype(np.uint64)) & ~low | place)
-        chosen = ordered[(np.searchsorted(ordered, points) + steps) % count] & low
+        ranks = mix(grouped + occurrence.astype(np.uint64))
+        order = np.argsort(ranks)
+        chosen = place[order[(np.searchsorted(ranks, points, sorter=order) + steps) % count]]
         signature = points
         for position in np.sort(chosen, axis=0):
             signature = mix(signature + own[position])
