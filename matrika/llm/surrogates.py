@@ -28,6 +28,13 @@ _GIVEN = {
     ("f", "cyrillic"): ("Алла", "Вера", "Галина", "Дарья", "Елена", "Ирина", "Лидия", "Нина", "Ольга", "Раиса"),
     ("m", "cyrillic"): ("Антон", "Борис", "Виктор", "Глеб", "Денис", "Егор", "Игорь", "Олег", "Павел", "Роман"),
 }
+# Endings of further given names, which start like surnames.
+_GIVEN_END = {
+    ("f", "latin"): ("na", "la", "ra", "lia", "nia", "ria", "tta", "sa"),
+    ("m", "latin"): ("n", "s", "r", "no", "lio", "nus", "ro", "rd"),
+    ("f", "cyrillic"): ("на", "ла", "ра", "лия", "ния", "рия", "та", "са"),
+    ("m", "cyrillic"): ("н", "с", "р", "слав", "мир", "л", "т", "к"),
+}
 _SURNAME = {
     "latin": (
         ("Al", "Bar", "Cor", "Dal", "Er", "Fal", "Gar", "Hol", "Is", "Jan", "Kel", "Lor", "Mar", "Nor", "Or", "Pel"),
@@ -102,6 +109,19 @@ def entity_value(match: Column) -> Column:
     return F.when(kind == "name", F.lower(surname)).when(kind == "number", _digits(match)).otherwise(F.lower(match))
 
 
+def given_name(match: Column) -> Column:
+    """The given name of a mention in lower case; empty if it has none."""
+    given = F.lower(F.regexp_extract(match, r"^[^ ]+ ([^ ]+) [^ ]+$", 1))
+    return F.when(entity_kind(match) == "name", given).otherwise("")
+
+
+def given_kind(match: Column) -> Column:
+    """given f or given m: by the form of address, else by the given name's ending."""
+    gender = F.when(match.rlike(rf"^(?:{_FEMALE})\b"), "f").when(match.rlike(rf"^(?:{_MALE})\b"), "m")
+    gender = F.coalesce(gender, F.when(given_name(match).rlike("[aа]$"), "f").otherwise("m"))
+    return F.concat(F.lit("given "), gender)
+
+
 def _pick(choices: tuple[str, ...], digest: Column, at: int) -> Column:
     """One of the choices by the two hexadecimal digits of ``digest`` from ``at`` on."""
     number = F.conv(F.substring(digest, at, 4), 16, 10).cast("int")
@@ -117,8 +137,20 @@ def _checksum(digits: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda total, d: total + d) % 10
 
 
+def _given(kind: Column, value: Column, attempt: Column, digest: Column) -> Column:
+    """A surrogate given name: a common one at first, then one of many made of syllables."""
+    chosen = F.lit(None).cast("string")
+    script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    for (g, s), names in _GIVEN.items():
+        parts = (*_SURNAME[s][:2], _SURNAME[s][1], _GIVEN_END[g, s])
+        built, second = (F.concat(*[_pick(part, digest, at + 4 * i) for i, part in enumerate(parts)]) for at in (1, 20))
+        name = F.when(attempt == 0, _pick(names, digest, 1)).when(attempt < 3, built).otherwise(F.concat_ws("-", built, second))
+        chosen = F.when((kind == f"given {g}") & (script == s), name).otherwise(chosen)
+    return chosen
+
+
 def _derive(kind: Column, value: Column, attempt: Column, key: str) -> Column:
-    """The surrogate core of an entity: a surname, an address, or digits as many as its own."""
+    """The surrogate core of an entity: a surname, a given name, an address, or digits as many as its own."""
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, value, attempt.cast("string")), 256)
     stream = F.translate(F.concat(digest, F.sha2(digest, 256), F.sha2(F.concat(digest, F.lit("+")), 256)), "abcdef", "012345")
     size = F.length(value)
@@ -136,6 +168,7 @@ def _derive(kind: Column, value: Column, attempt: Column, key: str) -> Column:
         F.when(kind == "email", F.concat(F.lit("user."), F.substring(digest, 1, 12), F.lit("@example.org")))
         .when((kind == "name") & value.rlike(r"\p{IsCyrillic}"), surnames["cyrillic"])
         .when(kind == "name", surnames["latin"])
+        .when(kind.startswith("given "), _given(kind, value, attempt, digest))
         .when(kind == "ip", F.concat_ws(".", *octets))
         .when(kind == "secret", F.concat(digest, F.sha2(digest, 256)).substr(F.lit(1), size))
         .otherwise(number)
@@ -167,8 +200,11 @@ def assign_surrogates(entities: DataFrame, key: str, attempts: int = 20) -> Data
     raise ValueError(f"entities without a surrogate of their own after {attempts} attempts")
 
 
-def _render(match: Column, core: Column) -> Column:
-    """The surrogate as the mention has it: format, letter case, form of address and gender."""
+def _render(match: Column, core: Column, given: Column) -> Column:
+    """The surrogate as the mention has it: format, letter case and form of address.
+
+    ``given`` is the surrogate of its given name, null if it has none.
+    """
     kind = entity_kind(match)
     places = F.split(match, "")
     # The n-th digit of the mention is replaced by the n-th of the core.
@@ -181,14 +217,7 @@ def _render(match: Column, core: Column) -> Column:
         ).otherwise(F.struct(F.concat(state["text"], char).alias("text"), state["next"].alias("next"))),
         lambda state: state["text"],
     )
-    given = F.regexp_extract(match, r"^[^ ]+ ([^ ]+) [^ ]+$", 1)
-    script = F.when(match.rlike(r" .*\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    gender = F.when(match.rlike(rf"^(?:{_FEMALE})\b"), "f").when(match.rlike(rf"^(?:{_MALE})\b"), "m")
-    gender = F.coalesce(gender, F.when(F.lower(given).rlike("[aа]$"), "f").otherwise("m"))
-    chosen = F.lit(None).cast("string")
-    for (g, s), names in _GIVEN.items():
-        chosen = F.when((gender == g) & (script == s), _pick(names, F.sha2(F.lower(given), 256), 1)).otherwise(chosen)
-    name = F.concat_ws(" ", F.regexp_extract(match, "^([^ ]+) ", 1), F.when(given != "", chosen), core)
+    name = F.concat_ws(" ", F.regexp_extract(match, "^([^ ]+) ", 1), given, core)
     upper = (F.upper(match) == match) & (F.lower(match) != match)
     return F.when(kind == "name", name).when(kind == "number", filled).when(upper, F.upper(core)).otherwise(core)
 
@@ -211,10 +240,23 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         marked.select("_digest", F.explode(F.array_distinct(find_entities(F.col("text")))).alias("mention")).distinct(),
         "mentions",
     ).withColumns({"kind": entity_kind(F.col("mention")), "value": entity_value(F.col("mention"))})
-    cores = assign_surrogates(mentions, key)
+    given = given_name(F.col("mention"))
+    # Mentions without a given name keep their value here, so that no single key holds them all.
+    mentions = mentions.withColumns(
+        {
+            "given_kind": F.when(given != "", given_kind(F.col("mention"))).otherwise("none"),
+            "given_value": F.when(given != "", given).otherwise(F.col("value")),
+        }
+    )
+    given_names = mentions.where("given_kind != 'none'").select(F.col("given_kind").alias("kind"), F.col("given_value").alias("value"))
+    cores = assign_surrogates(mentions.select("kind", "value").unionByName(given_names), key)
+    given_cores = cores.where(F.col("kind").startswith("given ")).select(
+        F.col("kind").alias("given_kind"), F.col("value").alias("given_value"), F.col("core").alias("given_core")
+    )
     replaced = (
         mentions.join(cores, ["kind", "value"])
-        .select("_digest", F.struct("mention", _render(F.col("mention"), F.col("core")).alias("surrogate")).alias("pair"))
+        .join(given_cores, ["given_kind", "given_value"], "left")
+        .select("_digest", F.struct("mention", _render(F.col("mention"), F.col("core"), F.col("given_core")).alias("surrogate")).alias("pair"))
         .groupBy("_digest")
         .agg(F.map_from_entries(F.collect_list("pair")).alias("_surrogates"))
     )
