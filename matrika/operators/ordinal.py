@@ -46,37 +46,3 @@ def ordinal(df: DataFrame, order: Sequence[Column], name: str = "ordinal") -> Da
         .withColumn(name, F.col("_offset") + F.col("_pos") - F.col("_first"))
         .drop("_part", "_pos", "_first", "_offset")
     )
-
-
-def running_offsets(df: DataFrame, order: Sequence[Column], weight: str, name: str = "offset") -> DataFrame:
-    """``df`` with ``name`` = sum of ``weight`` over all rows before it in ``order``.
-
-    Same scheme as :func:`ordinal`, weighting rows instead of counting them.
-    """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    within = (
-        Window.partitionBy("_part")
-        .orderBy("_pos")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    placed = (
-        df.repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    per_part = placed.groupBy("_part").agg(F.sum(weight).alias("_weight"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(
-        "_part", F.coalesce(F.sum("_weight").over(before), F.lit(0)).alias("_offset")
-    )
-    local = F.coalesce(F.sum(weight).over(within), F.lit(0))
-    return (
-        placed.withColumn("_local", local)
-        .join(F.broadcast(offsets), "_part")
-        .withColumn(name, F.col("_offset") + F.col("_local"))
-        .drop("_part", "_pos", "_offset", "_local")
-    )

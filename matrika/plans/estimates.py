@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matrika.codebooks import WILLINGNESS_LABELS
 from matrika.functions.labels import decode
-from matrika.operators.ordinal import ordinal, running_offsets
+from matrika.operators.selection import nth_key
 from matrika.plans.analyses import (
     STATE_REPORT_ANALYSES,
     WILLINGNESS_AGE,
@@ -32,24 +32,35 @@ from matrika.sources.tables import survey_files, woman_records
 DEFAULT_SAMPLE_SIZES: tuple[int, ...] = (100000, 5000000, 7000000)
 
 
-def survey_order():
-    """The survey table's total order: file, record, then every other column, NULLs first."""
-    return [F.col(c).asc_nulls_first() for c in INGEST_COLUMNS]
+def first_rows_end(survey: DataFrame, limit: int) -> tuple[int, int, int] | None:
+    """Where the first ``limit`` survey rows end: file, record, and how many of that record's rows they hold.
 
-
-def first_rows(survey: DataFrame, limit: int) -> DataFrame:
-    """The first ``limit`` survey rows in :func:`survey_order`, numbered 0.. as ``ordinal``.
-
-    Only files that start before ``limit`` rows are numbered row by row: per
-    file line counts, summed in file order, find them first. Rows of a file
-    with many lines are spread over range partitions, so no file lands in a
-    single task.
+    Rows are ordered by file, record, then every other column. None if the
+    survey has no more than ``limit`` rows.
     """
-    per_file = survey.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
-    starts = running_offsets(per_file, [F.col("file_id").asc()], "lines", "start")
-    needed = starts.where(F.col("start") < limit).select("file_id")
-    candidates = survey.join(needed, "file_id", "left_semi")
-    return ordinal(candidates, survey_order()).where(F.col("ordinal") < limit)
+    file = nth_key(survey, "file_id", limit)
+    if file is None:
+        return None
+    file_id, before = file
+    record_id, earlier = nth_key(survey.where(F.col("file_id") == file_id), "record_id", limit - before)
+    return file_id, record_id, limit - before - earlier
+
+
+def _first_of_record(survey: DataFrame, file_id: int, record_id: int, limit: int) -> DataFrame:
+    """One record's first ``limit`` rows in table order, NULLs first; ``copies`` counts equal rows."""
+    rows = survey.where((F.col("file_id") == file_id) & (F.col("record_id") == record_id))
+    # Equal rows are interchangeable, so each is ordered once however often it repeats.
+    distinct = rows.groupBy(*INGEST_COLUMNS).agg(F.count("*").alias("copies"))
+    order = Window.partitionBy("file_id", "record_id").orderBy(*[F.col(c).asc_nulls_first() for c in INGEST_COLUMNS])
+    before = F.coalesce(F.sum("copies").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return distinct.withColumn("copies", F.least(F.col("copies"), F.lit(limit) - before)).where("copies > 0")
+
+
+def _ages_by_willingness(rows: DataFrame, place: str, copies: Column) -> DataFrame:
+    valid = rows.where("willing_to_get_pregnant != 0 and age != 0")
+    return valid.groupBy(place, F.col("willing_to_get_pregnant").alias("code")).agg(
+        F.sum(copies).alias("n"), F.sum(F.col("age") * copies).alias("age_sum")
+    )
 
 
 def willingness_by_sample_size(
@@ -57,29 +68,29 @@ def willingness_by_sample_size(
 ) -> DataFrame:
     """Mean age by willingness over the first N survey rows, for each N in ``sizes``.
 
-    Rows are cut before any filter. Each row is aggregated once, under the
-    smallest size that holds it; a size's result then sums its own and all
-    smaller sizes' aggregates, which are a handful of rows.
+    Rows are cut before any filter. Counting finds the record at which each
+    size ends, so the survey is neither sorted nor numbered. One aggregation
+    then compares every row's file and record with these ends and counts it
+    under the smallest size that holds its whole record; a size's result sums
+    its own and all smaller sizes' aggregates. Only a record that a size holds
+    in part is put in order row by row.
     """
     sizes = sorted({int(s) for s in sizes})
-    rows = first_rows(survey, max(sizes))
-    w, age = F.col("willing_to_get_pregnant"), F.col("age")
-    valid = rows.where(w.isNotNull() & (w != 0) & age.isNotNull() & (age != 0))
-    bucket = sum(
-        (F.when(F.col("ordinal") >= s, 1).otherwise(0) for s in sizes), F.lit(0)
-    )
-    partial = valid.groupBy(bucket.alias("bucket"), w.alias("code")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("age").alias("age_sum")
-    )
+    ends = [first_rows_end(survey.select("file_id", "record_id"), size) for size in sizes]
+    file, record = F.col("file_id"), F.col("record_id")
+    beyond = F.lit(0)
+    for end in filter(None, ends):
+        beyond = beyond + F.when((file > end[0]) | ((file == end[0]) & (record >= end[1])), 1).otherwise(0)
     size_list = F.array(*[F.lit(s).cast("bigint") for s in sizes])
-    spread = partial.select(
-        "code",
-        "n",
-        "age_sum",
-        F.explode(F.slice(size_list, F.col("bucket") + 1, len(sizes))).alias("sample_size"),
+    counted = _ages_by_willingness(survey.withColumn("beyond", beyond), "beyond", F.lit(1)).select(
+        F.explode(F.slice(size_list, F.col("beyond") + 1, len(sizes))).alias("sample_size"), "code", "n", "age_sum"
     )
+    for size, end in zip(sizes, ends):
+        if end and end[2]:
+            part = _first_of_record(survey, *end).withColumn("sample_size", F.lit(size).cast("bigint"))
+            counted = counted.unionByName(_ages_by_willingness(part, "sample_size", F.col("copies")))
     return (
-        spread.groupBy("sample_size", "code")
+        counted.groupBy("sample_size", "code")
         .agg(F.sum("n").alias("n"), F.sum("age_sum").alias("age_sum"))
         .select(
             "sample_size",
@@ -206,7 +217,6 @@ def run_conception_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 __all__ = [
     "DEFAULT_SAMPLE_SIZES",
-    "first_rows",
     "full_report",
     "respondents_per_state",
     "willingness_by_sample_size",

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from matrika.operators import aggregates as G
 from matrika.operators import prepare as P
-from matrika.operators.ordinal import ordinal, running_offsets
+from matrika.operators.ordinal import ordinal
+from matrika.operators.selection import nth_key
 
 
 def test_counts_means_shares(spark):
@@ -44,17 +45,21 @@ def test_prepare_operators(spark):
     assert P.clean_records(df, [F.col("b") != "x"]).count() == 1  # a NULL rule drops the row
 
 
-def test_ordinal_and_offsets_are_dense_and_ordered(spark):
-    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"), (F.col("id") % 3).alias("w"))
+def test_ordinal_is_dense_and_ordered(spark):
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"))
     numbered = ordinal(df, [F.col("k").asc()]).collect()
     assert sorted(r.ordinal for r in numbered) == list(range(5000))
     assert all(r.ordinal == r.k for r in numbered)
-    offs = {r.k: r.offset for r in running_offsets(df, [F.col("k").asc()], "w").collect()}
-    weights = {r.k: r.w for r in df.collect()}
-    running = 0
-    for k in range(5000):
-        assert offs[k] == running
-        running += weights[k]
+
+
+def test_nth_key_in_skewed_and_extreme_keys(spark):
+    keys = sorted([-(2**63), 2**63 - 1, 0, *[7] * 500, *range(-3000, 9000, 11)])
+    df = spark.createDataFrame([(k, 2) for k in keys] + [(None, 2)], "k long, w int").repartition(5)
+    for n in (0, 1, 272, 273, 274, 700, 774, len(keys) - 1):
+        assert nth_key(df, "k", n) == (keys[n], keys.index(keys[n]))
+    assert nth_key(df, "k", 550, "w") == (keys[275], 2 * keys.index(keys[275]))
+    assert nth_key(df, "k", len(keys)) is None
+    assert nth_key(df.where("false"), "k", 0) is None
 
 
 def test_take_rows_with_ordinal(spark):
