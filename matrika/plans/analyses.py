@@ -177,17 +177,21 @@ def aggregate_facts(
 ) -> DataFrame:
     """The single aggregation: by..., analysis (name), code, n, mean of the measure.
 
-    value_mark is an exact sum of the measures' hashes. Unlike the mean it does
-    not depend on the order of summation: the same values give the same mark.
+    value_total is the exact sum of the measures. Unlike the mean it does not
+    depend on the order of summation: groups of one size have the same mean
+    exactly if they have the same total. Values that no decimal of 12 digits
+    before the point holds are told apart by the sum of their hashes.
     """
     names = F.array(*[F.lit(a.name) for a in analyses])
+    exact = F.col("value").try_cast("decimal(28,16)")
+    other = F.col("value").isNotNull() & exact.isNull()
     return (
         facts(df, analyses, by)
         .groupBy(*by, "analysis", "code")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.avg("value").alias("mean_age"),
-            F.sum(F.when(F.col("value").isNotNull(), F.xxhash64("value").cast("decimal(28,0)"))).alias("value_mark"),
+            F.struct(F.sum(exact).alias("sum"), F.sum(F.when(other, F.xxhash64("value").cast("decimal(28,0)"))).alias("others")).alias("value_total"),
         )
         .withColumn("analysis", F.element_at(names, F.col("analysis") + 1))
     )
@@ -275,7 +279,7 @@ def report(
     """Several analyses in one pass, as one long table.
 
     Columns: analysis, by..., code, label, n, share, mean_age; share is NULL
-    for mean analyses and mean_age NULL for counts. ``keep`` may name value_mark
+    for mean analyses and mean_age NULL for counts. ``keep`` may name value_total
     (see :func:`aggregate_facts`), meaningful for mean analyses.
     """
     by = list(by)

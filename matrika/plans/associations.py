@@ -58,7 +58,8 @@ def factor_associations(survey: DataFrame) -> DataFrame:
     rows = F.sum("n").over(Window.partitionBy("pair", "row"))
     columns = F.sum("n").over(Window.partitionBy("pair", "column"))
     summed = (
-        counts.withColumn("part", F.col("n") * F.col("n") / (rows * columns))
+        # Divided first: products of counts can pass 64 bits.
+        counts.withColumn("part", (F.col("n") / rows) * (F.col("n") / columns))
         .groupBy("pair")
         .agg(
             F.sum("n").alias("n"),

@@ -6,9 +6,9 @@ is ever deleted:
 * ``<store>/lines/attempt=<id>``: the raw lines added by one attempt at a batch;
 * ``<store>/applied``: the deliveries each batch applied (file id, delivery
   time, the file it replaces) and the attempt that wrote its lines. Written
-  last: an attempt without an entry did not finish, and its lines are ignored;
-* the current table: lines of finished attempts whose file no applied
-  delivery names as replaced.
+  last: a delivery's lines count only in the attempt that its entry names;
+* the current table: these lines, without files that an applied delivery
+  names as replaced.
 
 Applying a delivery twice changes nothing (applied deliveries are skipped),
 and a stopped job resumes from the last finished batch.
@@ -66,14 +66,18 @@ def apply_deliveries(
 
 
 def current_table(spark: SparkSession, store: str) -> DataFrame:
-    """The merged table: lines of finished attempts minus lines of replaced files."""
+    """The merged table: lines of entered deliveries minus lines of replaced files.
+
+    Lines meet their own delivery's entry: a stop can leave an attempt entered
+    in part, and the next one then writes the deliveries left out again.
+    """
     applied = applied_deliveries(spark, store)
     lines = stored_table(spark, f"{store}/lines", f"{records_schema()}, attempt string")
     replaced = applied.where(F.col("replaces_file_id").isNotNull()).select(
         F.col("replaces_file_id").alias("file_id")
     )
     return (
-        lines.join(applied.select("attempt").distinct(), "attempt", "left_semi")
+        lines.join(applied, ["attempt", "file_id"], "left_semi")
         .join(replaced, "file_id", "left_anti")
         .select(*MERGED_COLUMNS)
     )

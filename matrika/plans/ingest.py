@@ -248,11 +248,14 @@ def clean_csv_ingest(
 ) -> DataFrame:
     """Ingest delivered CSV files without their erroneous records.
 
-    Malformed lines go to ``<output>/malformed`` with their file. Of the
+    All lines are first stored in ``<output>/lines``, split into columns.
+    Malformed ones go to ``<output>/malformed`` with their file. Of the
     others, the typed rows for which every rule is true are written to
     ``<output>/survey``, partitioned by state, and returned.
     """
-    lines = read_deliveries(spark, landing, files)
+    # Stored once, so that the files are split into fields once for both outputs.
+    read_deliveries(spark, landing, files).write.parquet(f"{output}/lines")
+    lines = spark.read.parquet(f"{output}/lines")
     lines.where("malformed").select("file_id", "record_id", "line").write.parquet(f"{output}/malformed")
     survey = survey_ingest(lines.where("not malformed").drop("line", "malformed"), files)
     write_survey_table(clean_records(survey, rules), f"{output}/survey")

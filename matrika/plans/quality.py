@@ -91,10 +91,12 @@ def late_interviews_by_file(records: DataFrame, files: DataFrame, months: int =
     """Per delivered file: lines, and interviews without a time, too early or after delivery.
 
     late counts interviews more than ``months`` calendar months before the
-    delivery, to the same time of day.
+    delivery, to the same time of day in UTC.
     """
-    # Subtracting an interval keeps the time of day and takes a month's last day where needed.
-    earliest = F.col("delivered_at") - F.make_interval(months=F.lit(months))
+    # In microseconds and days since 1970, so the session's time zone has no part in it.
+    delivered, day = F.unix_micros("delivered_at"), F.lit(86_400_000_000)
+    moved_back = F.add_months(F.date_from_unix_date(F.floor(delivered / day).cast("int")), -months)
+    earliest = F.unix_date(moved_back) * day + F.pmod(delivered, day)
     counts = (
         records.select("file_id", "interviewed_at")
         .join(files.select("file_id", "delivered_at"), "file_id")
@@ -102,7 +104,7 @@ def late_interviews_by_file(records: DataFrame, files: DataFrame, months: int =
         .agg(
             F.count("*").alias("lines"),
             F.count_if(F.col("interviewed_at").isNull()).alias("no_time"),
-            F.count_if(F.col("interviewed_at") < earliest).alias("late"),
+            F.count_if(F.unix_micros("interviewed_at") < earliest).alias("late"),
             F.count_if(F.col("interviewed_at") > F.col("delivered_at")).alias("after_delivery"),
         )
     )
@@ -169,7 +171,7 @@ def file_row_reconciliation(records: DataFrame, files: DataFrame) -> DataFrame:
     their counts (map-side, so repeated lines cost little), then summed per file.
     """
     # A digest stands for the line, so long remarks are not shuffled. JSON keeps NULL and empty apart.
-    line = F.to_json(F.struct(*records.columns))
+    line = F.to_json(F.struct(*records.columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
     distinct = records.groupBy("file_id", F.sha2(line, 256).alias("line")).agg(F.count(F.lit(1)).alias("copies"))
     per_file = distinct.groupBy("file_id").agg(
         F.sum("copies").alias("lines"), F.count(F.lit(1)).alias("distinct_lines")

@@ -107,14 +107,14 @@ def state_report_changes(records: DataFrame, files: DataFrame, t1, t2) -> DataFr
     mean_age differ (NULLs equal), give one row each.
     """
     tagged = _snapshot_survey(records, files, [t1, t2])
-    both = report(tagged, STATE_REPORT_ANALYSES, ["snapshot", "state"], keep=["value_mark"])
+    both = report(tagged, STATE_REPORT_ANALYSES, ["snapshot", "state"], keep=["value_total"])
     key = ["analysis", "state", "code"]
     before = both.where(F.col("snapshot") == 0).select(
         *key,
         F.col("n").alias("n_before"),
         F.col("share").alias("share_before"),
         F.col("mean_age").alias("mean_age_before"),
-        F.col("value_mark").alias("_mark_before"),
+        F.col("value_total").alias("_total_before"),
         F.lit(True).alias("_in_before"),
     )
     after = both.where(F.col("snapshot") == 1).select(
@@ -122,7 +122,7 @@ def state_report_changes(records: DataFrame, files: DataFrame, t1, t2) -> DataFr
         F.col("n").alias("n_after"),
         F.col("share").alias("share_after"),
         F.col("mean_age").alias("mean_age_after"),
-        F.col("value_mark").alias("_mark_after"),
+        F.col("value_total").alias("_total_after"),
         F.lit(True).alias("_in_after"),
     )
     on = [before[k].eqNullSafe(after[f"_{k}"]) for k in key]
@@ -132,8 +132,8 @@ def state_report_changes(records: DataFrame, files: DataFrame, t1, t2) -> DataFr
         | joined["_in_after"].isNull()
         | ~F.col("n_before").eqNullSafe(F.col("n_after"))
         | ~F.col("share_before").eqNullSafe(F.col("share_after"))
-        # Equal marks mean equal values; means of equal values may differ in the last digit.
-        | (F.col("mean_age_before").isNotNull() & ~F.col("_mark_before").eqNullSafe(F.col("_mark_after")))
+        # Equal counts and totals mean equal means, which may still differ in the last digit.
+        | (F.col("mean_age_before").isNotNull() & ~F.col("_total_before").eqNullSafe(F.col("_total_after")))
     )
     return joined.where(differs).select(
         *[F.when(F.col("_in_before"), F.col(k)).otherwise(F.col(f"_{k}")).alias(k) for k in key],

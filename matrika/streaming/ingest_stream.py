@@ -8,19 +8,22 @@ hands each micro-batch to :func:`_apply_batch`, which appends to a store:
 * ``lines``: typed survey rows of report-state files, partitioned by state
   code, tagged with batch and attempt;
 * ``quarantine``: lines of files that name no report state, with their reason;
-* ``waiting``: raw lines that landed before the manifest listed their file.
-  Readers tie them to their state once it does, so none is lost;
+* ``waiting``: raw lines that landed before the manifest listed their file;
+* ``adopted``: which waiting files a later batch has taken up, because the
+  manifest lists them by now. Their lines are parsed once, in that batch;
 * ``partials``: per file, the mergeable aggregates of the five report
   analyses (see ``matrika.plans.analyses.partial_facts``);
 * ``commits``: one row per finished batch, naming the attempt that wrote it;
-* ``report``: the state report as of each finished batch.
+* ``report``: the state report, stored after each batch and once more when the
+  stream is drained, as the manifest may have grown since the last lines.
 
 A batch re-run after a stop writes under a new attempt; readers keep only
-committed attempts, so no row is lost or doubled and nothing is deleted.
-Progress is recorded durably in the query's checkpoint folder. Rows of a
-file are taken back out when the manifest names the file as replaced: the
-readers drop them, and the report sums only current files' partials.
-Nothing is dropped for lateness: the job keeps no event-time state.
+committed attempts, so no row is lost or doubled and nothing is deleted. A
+batch that was committed, but stopped before its report was stored, only
+stores the report. Progress is recorded durably in the query's checkpoint
+folder. Rows of a file are taken back out when the manifest names the file as
+replaced: the readers drop them, and the report sums only current files'
+partials. Nothing is dropped for lateness: the job keeps no event-time state.
 """
 
 from __future__ import annotations
@@ -51,6 +54,7 @@ _SCHEMAS = {
     "lines": f"{INGEST_SCHEMA}, {_TAG}",
     "quarantine": f"file_id bigint, record_id bigint, path string, reason string, state_code int, {_TAG}",
     "waiting": f"{records_schema()}, {_TAG}",
+    "adopted": f"file_id bigint, waited_in string, {_TAG}",
     "partials": "file_id bigint, state string, analysis int, code int, n bigint, value_sum double,"
     f" value_count bigint, {_TAG}",
 }
@@ -58,32 +62,35 @@ _SCHEMAS = {
 
 def _apply_batch(batch: DataFrame, batch_id: int, manifest_path: str, store: str) -> None:
     spark = batch.sparkSession
-    commits = stored_table(spark, f"{store}/commits", _TAG)
-    if not commits.where(F.col("batch_id") == batch_id).isEmpty():
-        return
+    if stored_table(spark, f"{store}/commits", _TAG).where(F.col("batch_id") == batch_id).isEmpty():
+        _write_batch(batch, batch_id, survey_files_at(spark, manifest_path), store)
+    store_stream_report(spark, store, manifest_path)
+
+
+def _write_batch(batch: DataFrame, batch_id: int, files: DataFrame, store: str) -> None:
+    """Write a batch's lines, and the waiting lines of files listed by now, under a new attempt."""
+    spark = batch.sparkSession
     tag = {"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(uuid.uuid4().hex)}
-    classified = classify_lines(batch, survey_files_at(spark, manifest_path))
+
+    def append(rows: DataFrame, part: str, *folders: str) -> None:
+        rows.withColumns(tag).write.mode("append").partitionBy(*folders).parquet(f"{store}/{part}")
+
+    ready = _waiting(spark, store).join(files.select("file_id"), "file_id", "left_semi")
+    append(ready.select("file_id", F.col("attempt").alias("waited_in")).distinct(), "adopted")
+    classified = classify_lines(batch.unionByName(ready.select(*batch.columns)), files)
     # Superseded lines are kept here; readers drop them once the manifest names a replacement.
     report_file = (F.col("outcome") == "report") | (
         (F.col("outcome") == "superseded") & is_report_state("state_code")
     )
     survey = typed(classified.where(report_file).drop("outcome", "path"))
-    survey.withColumns(tag).write.mode("append").partitionBy("state_code").parquet(f"{store}/lines")
-    (
-        classified.where(F.col("outcome").isin("no_state", "other_state"))
-        .select(*QUARANTINE_COLUMNS[:3], F.col("outcome").alias("reason"), "state_code")
-        .withColumns(tag)
-        .write.mode("append")
-        .parquet(f"{store}/quarantine")
-    )
-    waiting = classified.where(F.col("outcome") == "unknown_file").select(*batch.columns)
-    waiting.withColumns(tag).write.mode("append").parquet(f"{store}/waiting")
-    partials = partial_facts(survey, STATE_REPORT_ANALYSES, ["file_id", "state"])
-    partials.withColumns(tag).write.mode("append").parquet(f"{store}/partials")
-    spark.range(1).select(*[value.alias(name) for name, value in tag.items()]).write.mode("append").parquet(
-        f"{store}/commits"
+    append(survey, "lines", "state_code")
+    quarantined = classified.where(F.col("outcome").isin("no_state", "other_state"))
+    append(
+        quarantined.select(*QUARANTINE_COLUMNS[:3], F.col("outcome").alias("reason"), "state_code"), "quarantine"
     )
-    store_report_version(spark, stream_state_report(spark, store, manifest_path), f"{store}/report")
+    append(classified.where(F.col("outcome") == "unknown_file").select(*batch.columns), "waiting")
+    append(partial_facts(survey, STATE_REPORT_ANALYSES, ["file_id", "state"]), "partials")
+    append(spark.range(1).select(), "commits")
 
 
 def survey_files_at(spark: SparkSession, manifest_path: str) -> DataFrame:
@@ -102,12 +109,15 @@ def start_stream_ingest(
     manifest_path: str,
     store: str,
     checkpoint: str,
-    records_schema: str,
     files_per_batch: int = 1,
 ):
-    """Start the streaming ingest; returns the running StreamingQuery."""
+    """Start the streaming ingest of all files landed so far; returns the running StreamingQuery.
+
+    Call :func:`store_stream_report` when it has ended: the manifest may have
+    grown after the last lines. :func:`drain_stream` does both.
+    """
     lines = (
-        spark.readStream.schema(records_schema)
+        spark.readStream.schema(records_schema())
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
     )
@@ -121,6 +131,16 @@ def start_stream_ingest(
     )
 
 
+def drain_stream(spark: SparkSession, landing: str, manifest_path: str, store: str, checkpoint: str, **options) -> None:
+    """Take in all files landed so far and store the report as of now.
+
+    ``options`` are those of :func:`start_stream_ingest`. A call that finds no
+    new file still brings the report up to the manifest.
+    """
+    start_stream_ingest(spark, landing, manifest_path, store, checkpoint, **options).awaitTermination()
+    store_stream_report(spark, store, manifest_path)
+
+
 def _committed(spark: SparkSession, store: str, part: str) -> DataFrame:
     commits = stored_table(spark, f"{store}/commits", _TAG)
     return stored_table(spark, f"{store}/{part}", _SCHEMAS[part]).join(
@@ -128,6 +148,12 @@ def _committed(spark: SparkSession, store: str, part: str) -> DataFrame:
     )
 
 
+def _waiting(spark: SparkSession, store: str) -> DataFrame:
+    """Lines whose file no finished batch has found in the manifest yet."""
+    adopted = _committed(spark, store, "adopted").select("file_id", F.col("waited_in").alias("attempt"))
+    return _committed(spark, store, "waiting").join(adopted, ["file_id", "attempt"], "left_anti")
+
+
 def _replaced(files: DataFrame) -> DataFrame:
     return files.where(F.col("replaces_file_id").isNotNull()).select(
         F.col("replaces_file_id").alias("file_id")
@@ -138,7 +164,7 @@ def stream_table(spark: SparkSession, store: str, manifest_path: str) -> DataFra
     """The survey table the stream has built so far, superseded files' rows removed."""
     files = survey_files_at(spark, manifest_path)
     known = _committed(spark, store, "lines").join(_replaced(files), "file_id", "left_anti")
-    late = survey_ingest(_committed(spark, store, "waiting"), files)
+    late = survey_ingest(_waiting(spark, store), files)
     return known.select(*INGEST_COLUMNS).unionByName(late.select(*INGEST_COLUMNS))
 
 
@@ -146,7 +172,7 @@ def stream_quarantine(spark: SparkSession, store: str, manifest_path: str) -> Da
     """Quarantined lines so far; lines of files since replaced are not kept."""
     files = survey_files_at(spark, manifest_path)
     known = _committed(spark, store, "quarantine").join(_replaced(files), "file_id", "left_anti")
-    late = quarantine_rows(_committed(spark, store, "waiting"), files)
+    late = quarantine_rows(_waiting(spark, store), files)
     return known.select(*QUARANTINE_COLUMNS).unionByName(late.select(*QUARANTINE_COLUMNS))
 
 
@@ -154,13 +180,18 @@ def stream_state_report(spark: SparkSession, store: str, manifest_path: str) ->
     """The state report over the files streamed so far, from per-file partials."""
     files = survey_files_at(spark, manifest_path)
     known = _committed(spark, store, "partials").join(_replaced(files), "file_id", "left_anti")
-    late = survey_ingest(_committed(spark, store, "waiting"), files)
+    late = survey_ingest(_waiting(spark, store), files)
     partials = known.drop("batch_id", "attempt").unionByName(
         partial_facts(late, STATE_REPORT_ANALYSES, ["file_id", "state"])
     )
     return finish_partials(partials, STATE_REPORT_ANALYSES, ["state"]).select(*STATE_REPORT_COLUMNS)
 
 
+def store_stream_report(spark: SparkSession, store: str, manifest_path: str) -> None:
+    """Store the state report over the finished batches and the manifest as it stands now."""
+    store_report_version(spark, stream_state_report(spark, store, manifest_path), f"{store}/report")
+
+
 def stored_stream_report(spark: SparkSession, store: str) -> DataFrame:
-    """The state report that the last finished batch stored."""
+    """The state report as the stream stored it last."""
     return read_report_store(spark, f"{store}/report")
