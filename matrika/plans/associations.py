@@ -95,6 +95,17 @@ def factor_associations(survey: DataFrame) -> DataFrame:
     )
 
 
+def first_conception_ages(survey: DataFrame) -> DataFrame:
+    """``survey`` with ``age`` at first conception (event true), or up to which a woman has not conceived.
+
+    Rows that tell neither have a NULL age.
+    """
+    conceived = (F.col("ever_conceived") == 1) & (F.col("age_at_first_conception") != 0)
+    followed = (F.col("ever_conceived") == 2) & (F.col("age") != 0)
+    age = F.when(conceived, F.col("age_at_first_conception")).when(followed, F.col("age"))
+    return survey.withColumns({"event": conceived, "age": age})
+
+
 def first_conception_life_table(survey: DataFrame) -> DataFrame:
     """Per state and qualification, the share of women who have not conceived by each age.
 
@@ -102,12 +113,9 @@ def first_conception_life_table(survey: DataFrame) -> DataFrame:
     the curve instead of being left out. One row per age at which a woman of
     the group first conceived.
     """
-    conceived = (F.col("ever_conceived") == 1) & (F.col("age_at_first_conception") != 0)
-    followed = (F.col("ever_conceived") == 2) & (F.col("age") != 0)
-    age = F.when(conceived, F.col("age_at_first_conception")).when(followed, F.col("age"))
     group = ["state", "qualification_code"]
     ages = (
-        survey.select("state", F.col("highest_qualification").alias("qualification_code"), age.alias("age"), conceived.alias("event"))
+        first_conception_ages(survey.withColumnRenamed("highest_qualification", "qualification_code"))
         .where("age is not null")
         .groupBy(*group, "age")
         .agg(F.count_if("event").alias("conceived"), F.count("*").alias("women"))

@@ -58,6 +58,18 @@ def test_merge_resumes_after_a_stop_between_its_writes(spark, monkeypatch):
     assert [r.record_id for r in deliveries.current_table(spark, store).collect()] == [2]
 
 
+def test_merge_resumes_when_deliveries_were_entered_in_part(spark):
+    store = tempfile.mkdtemp(prefix="merge-") + "/store"
+    files = manifest(spark, (1, 8, day(1, 1), None), (2, 8, day(2, 1), None))
+    records = lines(spark, [{"record_id": 1, "file_id": 1}, {"record_id": 2, "file_id": 2}])
+    deliveries.apply_deliveries(spark, records, files, f"{store}-whole")
+    # Both deliveries' lines were written, but only the first was entered.
+    spark.read.parquet(f"{store}-whole/lines").write.partitionBy("attempt").parquet(f"{store}/lines")
+    spark.read.parquet(f"{store}-whole/applied").where("file_id = 1").write.parquet(f"{store}/applied")
+    deliveries.apply_deliveries(spark, records, files, store)
+    assert sorted(r.record_id for r in deliveries.current_table(spark, store).collect()) == [1, 2]
+
+
 def test_refresh_drops_a_state_without_rows_and_ignores_unfinished_versions(spark):
     store = tempfile.mkdtemp(prefix="report-") + "/store"
     rows = [{"state": "Bihar", "ever_conceived": 1}, {"state": "Assam", "ever_conceived": 2}]
@@ -86,6 +98,20 @@ def test_changes_do_not_depend_on_the_order_of_summation(spark):
     }
 
 
+def test_equal_means_of_other_ages_are_no_change(spark):
+    files = manifest(spark, (1, 8, day(1, 1), None), (2, 8, day(5, 1), 1))
+    ages = [(1, "20"), (1, "22"), (2, "21"), (2, "21")]
+    records = lines(spark, [{"file_id": f, "age_at_first_conception": a, "occupation_status": "1"} for f, a in ages])
+    assert reports.state_report_changes(records, files, day(2, 1), day(6, 1)).count() == 0
+
+
+def test_lines_that_differ_in_microseconds_are_distinct(spark):
+    times = [datetime(2026, 1, 1, 0, 0, 0, 1), datetime(2026, 1, 1, 0, 0, 0, 2), datetime(2026, 1, 1, 0, 0, 0, 2)]
+    records = lines(spark, [{"file_id": 1, "interviewed_at": t} for t in times])
+    row = quality.file_row_reconciliation(records, manifest(spark, (1, 8, day(1, 1), None))).first()
+    assert (row.lines, row.distinct_lines) == (3, 2)
+
+
 def test_empty_ingest_reads_back_empty(spark):
     out = tempfile.mkdtemp(prefix="empty-")
     ingest.write_survey_table(survey(spark, []), f"{out}/survey")
@@ -109,11 +135,17 @@ def test_header_check_trims_line_ends(spark):
     assert (row.missing_required, row.repeated_names, row.has_state, row.usable) == ([], ["age"], True, False)
 
 
-def test_late_interviews(spark):
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Berlin"])
+def test_late_interviews(spark, zone):
     files = manifest(spark, (1, 8, datetime(2026, 4, 30, 12), None), (2, 8, day(5, 1), None))
     times = [datetime(2026, 2, 28, 12), datetime(2026, 2, 28, 11), None, datetime(2026, 4, 30, 12), day(6, 1)]
     records = lines(spark, [{"file_id": 1, "interviewed_at": t} for t in times])
-    got = {r.file_id: (r.lines, r.no_time, r.late, r.after_delivery) for r in quality.late_interviews_by_file(records, files).collect()}
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        rows = quality.late_interviews_by_file(records, files).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    got = {r.file_id: (r.lines, r.no_time, r.late, r.after_delivery) for r in rows}
     assert got == {1: (5, 1, 1, 1), 2: (0, 0, 0, 0)}
 
 
