@@ -47,13 +47,13 @@ class PieceTable:
     """Encodes text columns; remembers the ids of about ``limit`` pieces at most.
 
     ``encode`` turns strings into the ids of all of them in a row, and
-    ``sizes`` holds the number of bytes that each id stands for. When the
+    ``sizes`` holds the number of bytes that each id stands for. A tokenizer
+    whose ids don't stand for fixed bytes has no ``sizes``; its ``encode`` takes
+    the pieces one by one and also returns each one's number of ids. When the
     memory is full it starts anew, which costs time and changes no result.
     """
 
-    def __init__(
-        self, encode: Callable[[list[str]], np.ndarray], sizes: np.ndarray, limit: int = 1 << 20
-    ):
+    def __init__(self, encode: Callable[[list[str]], object], sizes: np.ndarray | None = None, limit: int = 1 << 20):
         self._encode, self._sizes, self._limit = encode, sizes, limit
         self._clear(1 << 16)
 
@@ -86,17 +86,23 @@ class PieceTable:
             self._values[slot[won]] = values[won]
             keys, values, slot = keys[~won], values[~won], (slot[~won] + np.uint64(1)) & mask
 
+    def _encode_pieces(self, pieces: list[str], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in a row, and where each piece's ids end."""
+        if self._sizes is None:
+            ids, counts = self._encode(pieces)
+            return ids, np.cumsum(counts)
+        # A piece that does not start with a space would grow together with the one before.
+        breaks = [i for i, piece in enumerate(pieces) if i % _JOINED == 0 or piece[0] != " "]
+        ids = self._encode(["".join(pieces[a:b]) for a, b in zip(breaks, [*breaks[1:], len(pieces)])])
+        return ids, np.searchsorted(np.cumsum(self._sizes[ids]), np.cumsum(sizes)) + 1
+
     def _learn(self, keys: np.ndarray, starts: np.ndarray, stops: np.ndarray, data: np.ndarray) -> None:
         """Encode new pieces and enter them."""
         if len(self._starts) + len(keys) > max(self._limit, 2 * len(keys)):
             self._clear(len(self._keys))
         raw = data.tobytes()
         pieces = [raw[a:b].decode() for a, b in zip(starts.tolist(), stops.tolist())]
-        # A piece that does not start with a space would grow together with the one before.
-        breaks = [i for i, piece in enumerate(pieces) if i % _JOINED == 0 or piece[0] != " "]
-        texts = ["".join(pieces[a:b]) for a, b in zip(breaks, [*breaks[1:], len(pieces)])]
-        ids = self._encode(texts)
-        ends = np.searchsorted(np.cumsum(self._sizes[ids]), np.cumsum(stops - starts)) + 1
+        ids, ends = self._encode_pieces(pieces, stops - starts)
         known = len(self._starts) - 1
         self._starts = np.concatenate([self._starts, len(self._pool) + ends])
         self._pool = np.concatenate([self._pool, ids])

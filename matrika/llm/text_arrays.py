@@ -6,6 +6,7 @@ the column's bytes directly, with no Python object per word.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,9 @@ import pyarrow.compute
 #: Text bytes handled at once; a longer text is a slice of its own.
 SLICE_BYTES = 1 << 20
 
+#: Runs with more bytes than this are hashed by a cryptographic function.
+LONG_RUN = 32
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _POWERS = {}
@@ -63,10 +67,18 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 
 def byte_run_hashes(codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each run codes[start:stop], the same wherever the run stands."""
+    """A 64-bit hash of each run codes[start:stop], the same wherever the run stands.
+
+    Short runs are hashed by a polynomial, all at once. Long ones with equal
+    polynomials can be built on purpose, so they get a BLAKE2 digest each.
+    """
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum((codes + np.uint64(1)) * _powers(_BASE, len(codes)), out=sums[1:])
-    return mix((sums[stops] - sums[starts]) * _powers(_INVERSE, len(codes) + 1)[starts])
+    hashes = mix((sums[stops] - sums[starts]) * _powers(_INVERSE, len(codes) + 1)[starts])
+    for run in np.flatnonzero(stops - starts > LONG_RUN).tolist():
+        digest = hashlib.blake2b(codes[starts[run] : stops[run]].tobytes(), digest_size=8).digest()
+        hashes[run] = int.from_bytes(digest, "little")
+    return hashes
 
 
 def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
