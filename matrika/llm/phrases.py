@@ -7,9 +7,10 @@ Spark's ROLLUP, which sums the windows that share their first four, three, two
 and one words, gives the counts of all shorter phrases, too.
 
 Windows end early where no frequent phrase can go on: a phrase is at most as
-frequent as each pair of words in it. Frequent pairs are counted by hash and
-held in a filter of fixed size. A false hit there makes a window longer than
-it need be and changes no count.
+frequent as every two and three words in a row in it. These short runs are
+counted by hash, threes only where both their pairs are frequent, and the
+frequent ones are held in filters of fixed size. A false hit there makes a
+window longer than it need be and changes no count.
 """
 
 from __future__ import annotations
@@ -53,28 +54,51 @@ def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return data, starts, stops, row, joined
 
 
-def _pairs(batch: pa.RecordBatch, hashes: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """A hash of each word with the next one and the language."""
-    names = batch.column("lang").dictionary_encode()
-    values = pa.array(names.dictionary.to_pylist(), pa.string())
-    data, ends = text_bytes(values)
-    langs = byte_run_hashes(data, ends[:-1], ends[1:])[names.indices.to_numpy()[row]]
-    return mix(hashes * np.uint64(3) + np.append(hashes[1:], np.uint64(0)) + langs)
+class _Runs:
+    """Hashes of a batch's words in a row, and which runs of two and three words are frequent."""
 
+    def __init__(self, batch: pa.RecordBatch):
+        self.data, self.starts, self.stops, self.row, self.joined = _words(batch)
+        self.words = byte_run_hashes(self.data, self.starts, self.stops)
+        self.names = batch.column("lang").dictionary_encode()
+        names, ends = text_bytes(pa.array(self.names.dictionary.to_pylist(), pa.string()))
+        self.langs = byte_run_hashes(names, ends[:-1], ends[1:])[self.names.indices.to_numpy()[self.row]]
 
-def _frequent_pairs(docs: DataFrame, least: int, bits: int) -> np.ndarray:
-    """A filter of 2 ** ``bits`` bits with a bit set for every pair of words found ``least`` times."""
+    def hashes(self, size: int) -> np.ndarray:
+        """A hash of every ``size`` words in a row and their language, by first word."""
+        total = self.langs + np.uint64(size)
+        for step in range(size):
+            total[: len(total) - step] += self.words[step:] * np.uint64(2 * step + 3)
+        return mix(total)
+
+    def frequent(self, filters: list[np.ndarray]) -> list[np.ndarray]:
+        """For each filter, from pairs on, which words start a frequent run; last, which can start a longer one."""
+        found = [self.joined]
+        for size, bits in enumerate(filters, 2):
+            place = self.hashes(size) & np.uint64(32 * len(bits) - 1)
+            known = bits[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32) & np.uint32(1)
+            found[-1] = found[-1] & known.astype(bool)
+            found.append(found[-1] & np.append(found[-1][1:], False))
+        return found
+
+
+def _frequent_runs(docs: DataFrame, least: int, bits: int, shorter: list[np.ndarray]) -> np.ndarray:
+    """A filter of 2 ** ``bits`` bits with one set for every run of words found ``least`` times.
+
+    Runs are one word longer than those that ``shorter`` covers.
+    """
+    known = docs.sparkSession.sparkContext.broadcast(shorter)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch):
-                data, starts, stops, row, joined = _words(rows)
-                pairs = _pairs(rows, byte_run_hashes(data, starts, stops), row)[joined]
-                found, counts = np.unique(pairs, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["pair", "n"])
+                runs = _Runs(rows)
+                hashes = runs.hashes(len(known.value) + 2)[runs.frequent(known.value)[-1]]
+                found, counts = np.unique(hashes, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["run", "n"])
 
-    frequent = docs.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    place = F.col("pair").bitwiseAND(F.lit((1 << bits) - 1))
+    frequent = docs.mapInArrow(run, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    place = F.col("run").bitwiseAND(F.lit((1 << bits) - 1))
     # At most one row for each 32 bits of the filter comes back.
     found = (
         frequent.groupBy(F.shiftright(place, 5).cast("int").alias("word"))
@@ -88,39 +112,40 @@ def _frequent_pairs(docs: DataFrame, least: int, bits: int) -> np.ndarray:
 
 def window_counts(docs: DataFrame, least: int, bits: int = 26) -> DataFrame:
     """lang, lead columns w1 to w5 (NULL where a window has ended) and n, the number of such windows."""
-    known = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(docs, least, bits))
+    pairs = _frequent_runs(docs, least, bits, [])
+    threes = _frequent_runs(docs, least, bits, [pairs])
+    known = docs.sparkSession.sparkContext.broadcast([pairs, threes])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filled = known.value
         for batch in batches:
             for rows in slices(batch):
-                data, starts, stops, row, joined = _words(rows)
-                if not len(starts):
+                runs = _Runs(rows)
+                if not len(runs.starts):
                     continue
-                hashes = byte_run_hashes(data, starts, stops)
-                place = _pairs(rows, hashes, row) & np.uint64((1 << bits) - 1)
-                on = joined & ((filled[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32)) & 1).astype(bool)
-                _, example, word = np.unique(hashes, return_index=True, return_inverse=True)
-                raw = data.tobytes()
-                texts = pa.array([raw[a:b].decode() for a, b in zip(starts[example].tolist(), stops[example].tolist())], pa.string())
-                langs = rows.column("lang")
+                pair, three, _ = runs.frequent(known.value)
+                _, example, word = np.unique(runs.words, return_index=True, return_inverse=True)
+                raw = runs.data.tobytes()
+                spans = zip(runs.starts[example].tolist(), runs.stops[example].tolist())
+                texts = pa.array([raw[a:b].decode() for a, b in spans], pa.string())
                 # Windows of one word are counted here, by language and word.
-                names = langs.dictionary_encode()
-                single = np.flatnonzero(~on)
-                keys, counts = np.unique(names.indices.to_numpy()[row[single]].astype(np.int64) * len(texts) + word[single], return_counts=True)
-                none = pa.nulls(len(keys), pa.string())
+                single = np.flatnonzero(~pair)
+                keys = runs.names.indices.to_numpy()[runs.row[single]].astype(np.int64) * len(texts) + word[single]
+                keys, counts = np.unique(keys, return_counts=True)
+                none = [pa.nulls(len(keys), pa.string())] * (WIDTH - 1)
+                langs = runs.names.dictionary.take(pa.array(keys // len(texts)))
                 yield pa.RecordBatch.from_arrays(
-                    [names.dictionary.take(pa.array(keys // len(texts))), texts.take(pa.array(keys % len(texts))), none, none, none, none, pa.array(counts)],
-                    ["lang", *_COLUMNS, "n"],
+                    [langs, texts.take(pa.array(keys % len(texts))), *none, pa.array(counts)], ["lang", *_COLUMNS, "n"]
                 )
-                leads = np.flatnonzero(on)
+                leads = np.flatnonzero(pair)
                 columns, alive = [texts.take(pa.array(word[leads]))], np.ones(len(leads), bool)
                 for step in range(1, WIDTH):
                     at = np.minimum(leads + step, len(word) - 1)
-                    alive = alive & on[at - 1]
+                    # The window goes on while its last three words in a row are frequent.
+                    alive = alive & (pair[leads] if step == 1 else three[at - 2])
                     columns.append(texts.take(pa.array(word[at], mask=~alive)))
                 yield pa.RecordBatch.from_arrays(
-                    [langs.take(pa.array(row[leads])), *columns, pa.array(np.ones(len(leads), np.int64))], ["lang", *_COLUMNS, "n"]
+                    [rows.column("lang").take(pa.array(runs.row[leads])), *columns, pa.array(np.ones(len(leads), np.int64))],
+                    ["lang", *_COLUMNS, "n"],
                 )
 
     kind = "lang string, " + ", ".join(f"{c} string" for c in _COLUMNS) + ", n long"

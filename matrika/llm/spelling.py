@@ -31,7 +31,7 @@ LETTERS = "eaintrsoludcmghpbfvkwzyjxq"
 #: Words that a branch may hold without being divided further.
 LEAF = 128
 #: Words that one task searches, about, visitors included.
-SEARCHED = 1 << 19
+SEARCHED = 1 << 17
 #: Letters of a word that are compared all at once; longer words are compared one by one.
 _WIDE = 40
 
@@ -135,7 +135,7 @@ def _search(home: np.ndarray, visitors: np.ndarray, marks: np.ndarray) -> Iterat
         level, words, guests, surplus, deficit = stack.pop()
         if len(words) <= LEAF or level > len(LETTERS):
             # In parts, so that many words and visitors with the same counts stay small in memory.
-            step = max(1, (1 << 20) // len(words))
+            step = max(1, (1 << 17) // len(words))
             for at in range(0, len(guests), step):
                 own, theirs = marks[words][:, None], marks[guests[at : at + step]]
                 near = (np.bitwise_count(own & ~theirs) <= 1) & (np.bitwise_count(theirs & ~own) <= 1)
