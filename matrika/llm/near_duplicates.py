@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from matrika.llm.components import components
 from matrika.llm.similarity_sketch import band_keys, sketches
-from matrika.llm.storage import read_table, stored
+from matrika.llm.storage import free_name, read_table, stored
 from matrika.llm.text_arrays import mix, shingle_sets, slices
 
 #: Elements of all sets of a key that are compared in one block; more are dealt to several.
@@ -223,10 +223,11 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Rows equal in doc_id and text count as one. Texts without words are no
     duplicates of each other. See :func:`near_duplicates`.
     """
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    groups = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), width, percent)
-    staying = groups.where("kept").select(F.col("doc_id").alias("_row")).distinct()
-    return keyed.join(staying, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    row = free_name(docs, "row_hash")
+    keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed.select(F.col(row).alias("doc_id"), "text"), width, percent)
+    staying = groups.where("kept").select(F.col("doc_id").alias(row)).distinct()
+    return keyed.join(staying, row, "left_semi").dropDuplicates([row]).select(*docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

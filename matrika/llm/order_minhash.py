@@ -155,11 +155,16 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
         .mapInArrow(run, _FIELDS + ", part int, first string, last string"),
         "fingerprints",
     )
+    ends = passed.where("last is not null")
+    # Only the ranges' numbers are put in order in one task, never their texts.
     order = Window.orderBy("part")
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    after = ends.select("part", F.coalesce(F.lead("part").over(order), F.first("part").over(whole)).alias("next"))
+    following = ends.select(F.col("part").alias("next"), F.col("first").alias("following"))
     edges = (
-        passed.where("last is not null")
-        .withColumn("following", F.coalesce(F.lead("first").over(order), F.first("first").over(whole)))
+        ends.select("part", "doc_id", "last")
+        .join(after, "part")
+        .join(following, "next")
         .select("doc_id", "last", "following")
         .mapInArrow(finish, _FIELDS)
     )
