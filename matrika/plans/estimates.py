@@ -25,20 +25,21 @@ from matrika.plans.analyses import (
 )
 from matrika.plans.ingest import INGEST_COLUMNS, survey_ingest
 from matrika.plans.reports import read_report, write_report
-from matrika.session import fresh_folder
+from matrika.session import checkpoint_root, fresh_folder
 from matrika.sources.tables import survey_files, woman_records
 
 # Row counts of the original throughput sweep.
 DEFAULT_SAMPLE_SIZES: tuple[int, ...] = (100000, 5000000, 7000000)
 
 
-def first_rows_end(survey: DataFrame, limit: int) -> tuple[int, int, int] | None:
+def first_rows_end(survey: DataFrame, per_file: DataFrame, limit: int) -> tuple[int, int, int] | None:
     """Where the first ``limit`` survey rows end: file, record, and how many of that record's rows they hold.
 
-    Rows are ordered by file, record, then every other column. None if the
-    survey has no more than ``limit`` rows.
+    Rows are ordered by file, record, then every other column; ``per_file`` has
+    each file's number of ``lines``. None if the survey has no more than
+    ``limit`` rows. Only the file in which they end is looked into.
     """
-    file = nth_key(survey, "file_id", limit)
+    file = nth_key(per_file, "file_id", limit, "lines")
     if file is None:
         return None
     file_id, before = file
@@ -76,7 +77,10 @@ def willingness_by_sample_size(
     in part is put in order row by row.
     """
     sizes = sorted({int(s) for s in sizes})
-    ends = [first_rows_end(survey.select("file_id", "record_id"), size) for size in sizes]
+    slim = survey.select("file_id", "record_id")
+    checkpoint_root(survey.sparkSession)
+    per_file = slim.groupBy("file_id").agg(F.count("*").alias("lines")).checkpoint()
+    ends = [first_rows_end(slim, per_file, size) for size in sizes]
     file, record = F.col("file_id"), F.col("record_id")
     beyond = F.lit(0)
     for end in filter(None, ends):
