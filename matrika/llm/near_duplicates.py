@@ -8,7 +8,9 @@
    members of a key, not with their pairs.
 4. The similarity of every candidate pair is computed on the full sets.
 5. Members of a key whom these links leave in different components are
-   compared with each other, in blocks of bounded size.
+   compared with each other, in blocks of bounded size. Only sets that share
+   one of their rarest shingles are, which misses no link (prefix filtering),
+   so texts that merely share a template cost in proportion to their number.
 6. Connected components of all confirmed links are the groups.
 """
 
@@ -29,6 +31,9 @@ from matrika.llm.text_arrays import mix, shingle_sets, slices
 #: Elements of all sets of a key that are compared in one block; more are dealt to several.
 BLOCK_ELEMENTS = 1 << 20
 
+#: Rows that a comparison within one task expands at once.
+_EXPANDED = 1 << 20
+
 
 def _set_id(elements: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit fingerprint of each set of hashes."""
@@ -95,40 +100,81 @@ def candidate_pairs(members: DataFrame) -> DataFrame:
     )
 
 
+def _expanded(starts: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For runs starts[i] to starts[i] + counts[i]: i and every place in its run, in pieces."""
+    piece = np.cumsum(counts) // _EXPANDED
+    cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(counts)]
+    for first, last in zip(cuts, cuts[1:]):
+        sizes = counts[first:last]
+        owner = np.repeat(np.arange(first, last), sizes)
+        yield owner, np.arange(len(owner)) + np.repeat(starts[first:last] - (np.cumsum(sizes) - sizes), sizes)
+
+
+def similar_groups(elements: np.ndarray, sizes: np.ndarray, groups: np.ndarray, percent: int) -> np.ndarray:
+    """Every two groups (g, h), g < h, with a set each whose similarity is ``percent`` / 100 or more.
+
+    ``elements`` holds the sets one after another, ``sizes`` (above 0) ascending;
+    ``groups`` numbers each set's group from 0.
+    Each set is ordered from the rarest element to the most frequent one. The
+    first element that two similar sets have in common then comes early in both:
+    what stands before it is missing from the other set. So only sets that share
+    an element of these prefixes are candidates, and these are counted in full.
+    """
+    sizes = sizes.astype(np.int64)
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    _, places, counts = np.unique(elements, return_inverse=True, return_counts=True)
+    rank = np.empty(len(counts), np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    # Sorted by set, then by rank: a set's elements from rare to frequent.
+    keys = np.sort(owner * len(counts) + rank[places])
+    ranks = keys - owner * len(counts)
+    depth = np.arange(len(keys)) - ends[owner]
+    often = np.sort(counts)[ranks] > 1
+    # Common elements needed: percent of the larger set, and of the smaller one 2 * percent / (100 + percent).
+    larger = often & (depth <= sizes[owner] - -(-percent * sizes[owner] // 100))
+    smaller = often & (depth <= sizes[owner] - -(-2 * percent * sizes[owner] // (100 + percent)))
+    main = groups[owner] == np.bincount(groups).argmax()
+    found = np.zeros((0, 2), np.int64)
+    # One side of every pair is outside the largest group.
+    for probing, listed in ((larger, smaller & ~main), (larger & ~main, smaller & main)):
+        probes, entries = np.flatnonzero(probing), np.flatnonzero(listed)
+        entries = entries[np.argsort(ranks[entries], kind="stable")]
+        first = np.searchsorted(ranks[entries], ranks[probes])
+        meetings = np.searchsorted(ranks[entries], ranks[probes], "right") - first
+        for probe, entry in _expanded(first, meetings):
+            x, y = probes[probe], entries[entry]
+            i, j = owner[x], owner[y]
+            most = np.minimum(sizes[i] - depth[x], sizes[j] - depth[y])
+            near = (j < i) & (groups[i] != groups[j])
+            near &= (100 + percent) * most >= percent * (sizes[i] + sizes[j])
+            pairs = np.unique(i[near] * len(sizes) + j[near])
+            i, j = pairs // len(sizes), pairs % len(sizes)
+            common = np.zeros(len(pairs), np.int64)
+            for pair, place in _expanded(ends[j], sizes[j]):
+                wanted = i[pair] * len(counts) + ranks[place]
+                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                common += np.bincount(pair[keys[at] == wanted], minlength=len(pairs))
+            similar = (100 + percent) * common >= percent * (sizes[i] + sizes[j])
+            links = np.sort(np.stack([groups[i[similar]], groups[j[similar]]], axis=1), axis=1)
+            found = np.unique(np.concatenate([found, links]), axis=0)
+    return found
+
+
 def links_across(members: DataFrame, grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between members of one band key that are in different components so far.
+    """Roots (a, b) of components that a link between members of one band key joins.
 
-    ``grouped`` has the root of every node that has a link. Hubs are left out,
-    as they were compared with all members. The sets of a large key are dealt
+    ``grouped`` has the root of every node that has a link; others are their
+    own. Hubs are left out, as they were compared with all members. The sets of a large key are dealt
     to blocks, and every two blocks meet in one task.
     """
 
     def run(block: pa.Table) -> pa.Table:
         block = block.sort_by("n_shingles").combine_chunks()
-        nodes, roots = block["node"].to_numpy(), block["root"].to_numpy()
-        sizes = block["n_shingles"].to_numpy()
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        places = np.unique(block["elements"].combine_chunks().flatten().to_numpy(), return_inverse=True)[1]
-        own = np.zeros(len(places), bool)
-        names, counts = np.unique(roots, return_counts=True)
-        found = []
-        # One side of every pair is outside the largest component.
-        for row in np.flatnonzero(roots != names[counts.argmax()]).tolist():
-            # Sets whose sizes differ more can't be similar enough.
-            first = np.searchsorted(100 * sizes, percent * sizes[row])
-            last = np.searchsorted(percent * sizes, 100 * sizes[row], "right")
-            if (roots[first:last] == roots[row]).all():
-                continue
-            mine = places[ends[row] : ends[row + 1]]
-            own[mine] = True
-            shared = own[places[ends[first] : ends[last]]]
-            common = np.add.reduceat(shared, ends[first:last] - ends[first], dtype=np.int64)
-            own[mine] = False
-            near = 100 * common >= percent * (sizes[first:last] + sizes[row] - common)
-            near &= roots[first:last] != roots[row]
-            found += [(nodes[row], other) for other in nodes[first:last][near]]
-        pairs = np.array(found, np.int64).reshape(-1, 2)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        names, roots = np.unique(block["root"].to_numpy(), return_inverse=True)
+        elements = block["elements"].combine_chunks().flatten().to_numpy()
+        joined = similar_groups(elements, block["n_shingles"].to_numpy(), roots, percent)
+        return pa.table({"a": names[joined[:, 0]], "b": names[joined[:, 1]]})
 
     rooted = (
         members.where("node != hub")
