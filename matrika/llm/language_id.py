@@ -10,7 +10,7 @@ temperature by which scores become probabilities.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -83,7 +83,8 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def _train_ftrl(
-    rows: list[tuple[np.ndarray, np.ndarray]],
+    row: Callable[[int], tuple[np.ndarray, np.ndarray]],
+    seen: np.ndarray,
     labels: np.ndarray,
     classes: int,
     epochs: int = 6,
@@ -92,7 +93,10 @@ def _train_ftrl(
     l1: float = 0.01,
     l2: float = 0.001,
 ) -> np.ndarray:
-    """Weights (features, classes) by follow-the-regularised-leader over shuffled batches."""
+    """Weights (features, classes) by follow-the-regularised-leader over shuffled batches.
+
+    ``row`` gives the features and values of a text; those numbered in ``seen`` are learned from.
+    """
     z = np.zeros((FEATURES + 1, classes))
     squares = np.zeros_like(z)
     random = np.random.default_rng(0)
@@ -102,13 +106,14 @@ def _train_ftrl(
         return -shrunk / ((1 + np.sqrt(squares[at])) / rate + l2)
 
     for _ in range(epochs):
-        order = random.permutation(len(rows))
-        for start in range(0, len(rows), batch):
+        order = seen[random.permutation(len(seen))]
+        for start in range(0, len(order), batch):
             chosen = order[start : start + batch]
-            active, column = np.unique(np.concatenate([rows[i][0] for i in chosen]), return_inverse=True)
+            rows = [row(i) for i in chosen]
+            active, column = np.unique(np.concatenate([at for at, _ in rows]), return_inverse=True)
             x = np.zeros((len(chosen), len(active)))
-            x[np.repeat(np.arange(len(chosen)), [len(rows[i][0]) for i in chosen]), column] = np.concatenate(
-                [rows[i][1] for i in chosen]
+            x[np.repeat(np.arange(len(chosen)), [len(at) for at, _ in rows]), column] = np.concatenate(
+                [values for _, values in rows]
             )
             now = weights(active)
             error = _softmax(x @ now)
@@ -126,17 +131,21 @@ def fit(features: list[np.ndarray], counts: list[np.ndarray], lengths: np.ndarra
     if not languages:
         return LanguageModel([], np.zeros((0, FEATURES), np.float32), np.zeros(0))
     labels = np.searchsorted(languages, langs)
-    present = np.bincount(np.concatenate(features), minlength=FEATURES)
+    present = np.zeros(FEATURES, np.int64)
+    for found in features:
+        present[found] += 1
     idf = np.log((1 + len(langs)) / (1 + present)) + 1
-    rows = [
-        (np.append(f, FEATURES), np.append(_SCALE * c * idf[f] / (n + _SMOOTHING), 1.0))
-        for f, c, n in zip(features, counts, lengths)
-    ]
-    apart = np.arange(len(rows)) % 5 == 4
+
+    def row(i: int) -> tuple[np.ndarray, np.ndarray]:
+        # Made anew for each use: all rows at once would take several times the counts' memory.
+        values = _SCALE * counts[i] * idf[features[i]] / (lengths[i] + _SMOOTHING)
+        return np.append(features[i], FEATURES), np.append(values, 1.0)
+
+    apart = np.arange(len(langs)) % 5 == 4
     seen = np.flatnonzero(~apart)
-    learned = _train_ftrl([rows[i] for i in seen], labels[seen], len(languages))
+    learned = _train_ftrl(row, seen, labels, len(languages))
     kept = np.flatnonzero(apart) if apart.any() else seen
-    scores = np.array([rows[i][1] @ learned[rows[i][0]] for i in kept])
+    scores = np.array([values @ learned[at] for at, values in map(row, kept)])
     heats = np.geomspace(0.05, 20, 121)
     loss = [-np.log(_softmax(scores / t)[np.arange(len(kept)), labels[kept]] + 1e-12).mean() for t in heats]
     heat = heats[int(np.argmin(loss))]
