@@ -140,8 +140,8 @@ def window_counts(docs: DataFrame, least: int, bits: int = 26) -> DataFrame:
                 columns, alive = [texts.take(pa.array(word[leads]))], np.ones(len(leads), bool)
                 for step in range(1, WIDTH):
                     at = np.minimum(leads + step, len(word) - 1)
-                    # The window goes on while its last three words in a row are frequent.
-                    alive = alive & (pair[leads] if step == 1 else three[at - 2])
+                    # The window goes on while its last three words in a row are frequent, which none from the last word on are.
+                    alive = alive & (pair[leads] if step == 1 else three[np.minimum(leads + step - 2, len(word) - 1)])
                     columns.append(texts.take(pa.array(word[at], mask=~alive)))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("lang").take(pa.array(runs.row[leads])), *columns, pa.array(np.ones(len(leads), np.int64))],

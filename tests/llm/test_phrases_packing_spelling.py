@@ -53,6 +53,14 @@ def test_collocations_equal_plain_counts(spark, texts):
     assert phrases.collocations(table.limit(0)).count() == 0
 
 
+def test_phrases_end_with_the_last_text(spark):
+    # One text in each part, so that each is the last of its rows; all are made up.
+    table = spark.createDataFrame([("red tea house", "aa")] * 12, "text string, lang string").repartition(12)
+    counts = phrases.phrase_counts(phrases.window_counts(table, 9), 9).collect()
+    assert {" ".join(r.words) for r in counts if len(r.words) > 1} == {"red tea", "tea house", "red tea house"}
+    assert {r.phrase: (r.a, r.l, r.r, r.n) for r in phrases.collocations(table, 9).collect()} == {"red tea house": (12, 12, 12, 36)}
+
+
 def test_packed_documents_are_whole_and_tight(spark, texts):
     from tokenizers import Tokenizer
 
