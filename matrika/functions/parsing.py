@@ -6,7 +6,7 @@ whole-stage code generation and never leave the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matrika.codebooks import FILE_NAME_PREFIX, REPORT_STATES
@@ -42,6 +42,14 @@ def decimal_value(text: str | Column) -> Column:
     return F.when(number_text, c.try_cast("double"))
 
 
+def utc_micros(rows: DataFrame, column: str) -> Column:
+    """Microseconds from 1970 to a time of ``rows``; one stored without a time zone is in UTC."""
+    if dict(rows.dtypes)[column] == "timestamp":
+        return F.unix_micros(column)
+    minutes = (F.unix_date(F.col(column).cast("date")).cast("long") * 24 + F.hour(column)) * 60 + F.minute(column)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), F.col(column)) * 1_000_000).cast("long")
+
+
 def finite(value: str | Column) -> Column:
     """The value if it is a finite double, else NULL."""
     v = _col(value)

@@ -16,6 +16,7 @@ from matrika.functions.parsing import (
     WHITE_SPACE,
     is_report_state,
     row_state_code,
+    utc_micros,
     whole_code,
 )
 from matrika.operators.prepare import cast_numeric
@@ -94,18 +95,18 @@ def late_interviews_by_file(records: DataFrame, files: DataFrame, months: int =
     delivery, to the same time of day in UTC.
     """
     # In microseconds and days since 1970, so the session's time zone has no part in it.
-    delivered, day = F.unix_micros("delivered_at"), F.lit(86_400_000_000)
+    delivered, day = F.col("delivered"), F.lit(86_400_000_000)
     moved_back = F.add_months(F.date_from_unix_date(F.floor(delivered / day).cast("int")), -months)
     earliest = F.unix_date(moved_back) * day + F.pmod(delivered, day)
     counts = (
-        records.select("file_id", "interviewed_at")
-        .join(files.select("file_id", "delivered_at"), "file_id")
+        records.select("file_id", utc_micros(records, "interviewed_at").alias("interviewed"))
+        .join(files.select("file_id", utc_micros(files, "delivered_at").alias("delivered")), "file_id")
         .groupBy("file_id")
         .agg(
             F.count("*").alias("lines"),
-            F.count_if(F.col("interviewed_at").isNull()).alias("no_time"),
-            F.count_if(F.unix_micros("interviewed_at") < earliest).alias("late"),
-            F.count_if(F.col("interviewed_at") > F.col("delivered_at")).alias("after_delivery"),
+            F.count_if(F.col("interviewed").isNull()).alias("no_time"),
+            F.count_if(F.col("interviewed") < earliest).alias("late"),
+            F.count_if(F.col("interviewed") > delivered).alias("after_delivery"),
         )
     )
     return (

@@ -149,6 +149,21 @@ def test_late_interviews(spark, zone):
     assert got == {1: (5, 1, 1, 1), 2: (0, 0, 0, 0)}
 
 
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_late_interviews_of_times_without_a_zone(spark, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        times = ["2026-03-08 02:30:00.000001", "2026-03-08 02:30:00", "2026-03-08 02:29:59.999999", "2026-05-08 02:30:00.000001", None]
+        records = spark.createDataFrame([(1, t) for t in times], "file_id long, interviewed_at string")
+        files = spark.createDataFrame([(1, "2026-05-08 02:30:00", "a", None)], "file_id long, delivered_at string, path string, replaces_file_id long")
+        records = records.withColumn("interviewed_at", F.col("interviewed_at").cast("timestamp_ntz"))
+        files = files.withColumn("delivered_at", F.col("delivered_at").cast("timestamp_ntz"))
+        row = quality.late_interviews_by_file(records, files).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert (row.lines, row.no_time, row.late, row.after_delivery) == (5, 1, 1, 1)
+
+
 def test_age_consistency(spark):
     ages = [(20.0, 21.0), (49.5, 0.0), (50.0, None), (None, 30.0), (14.0, 15.0), (0.0, 0.0)]
     rows = survey(spark, [{"record_id": i, "age": a, "age_at_first_conception": c} for i, (a, c) in enumerate(ages)])
