@@ -164,6 +164,16 @@ def test_late_interviews_of_times_without_a_zone(spark, zone):
     assert (row.lines, row.no_time, row.late, row.after_delivery) == (5, 1, 1, 1)
 
 
+def test_late_interviews_of_stored_tables(spark):
+    folder = tempfile.mkdtemp(prefix="late-")
+    files = manifest(spark, (1, 8, day(5, 1), None), (2, 8, day(5, 1), 1))
+    records = lines(spark, [{"file_id": 1, "interviewed_at": t} for t in (day(1, 1), day(4, 1), day(6, 1))])
+    for name, table, column in (("woman_records", records, "interviewed_at"), ("survey_files", files, "delivered_at")):
+        table.withColumn(column, F.col(column).cast("timestamp_ntz")).write.parquet(f"{folder}/{name}.parquet")
+    got = {r.file_id: (r.lines, r.late, r.after_delivery) for r in quality.run_late_interviews_by_file(spark, folder).collect()}
+    assert got == {1: (3, 1, 1), 2: (0, 0, 0)}
+
+
 def test_age_consistency(spark):
     ages = [(20.0, 21.0), (49.5, 0.0), (50.0, None), (None, 30.0), (14.0, 15.0), (0.0, 0.0)]
     rows = survey(spark, [{"record_id": i, "age": a, "age_at_first_conception": c} for i, (a, c) in enumerate(ages)])
