@@ -109,18 +109,18 @@ def start_stream_ingest(
     manifest_path: str,
     store: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int = 256 << 20,
 ):
     """Start the streaming ingest of all files landed so far; returns the running StreamingQuery.
 
+    Deliveries can be many and small, and each batch stores a new report, so a
+    batch takes in files up to ``bytes_per_batch``, or a given number of them.
     Call :func:`store_stream_report` when it has ended: the manifest may have
     grown after the last lines. :func:`drain_stream` does both.
     """
-    lines = (
-        spark.readStream.schema(records_schema())
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": bytes_per_batch}
+    lines = spark.readStream.schema(records_schema()).options(**limit).parquet(landing)
     return (
         lines.writeStream.foreachBatch(
             lambda df, batch_id: _apply_batch(df, batch_id, manifest_path, store)

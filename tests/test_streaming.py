@@ -81,3 +81,11 @@ def test_manifest_rows_after_their_lines(spark, deliveries, monkeypatch):
     files.where("file_id >= 3").write.mode("append").parquet(f"{root}/manifest")
     drain_stream(*drain)
     check(spark, root, records.unionByName(extra), files)
+
+
+def test_many_small_files_share_a_batch(spark, deliveries):
+    root, records, files = deliveries
+    files.write.parquet(f"{root}/manifest")
+    drain_stream(spark, f"{root}/landing/*/*.parquet", f"{root}/manifest", f"{root}/store", f"{root}/checkpoint")
+    assert spark.read.parquet(f"{root}/store/commits").count() == 1
+    check(spark, root, records, files)
