@@ -136,7 +136,7 @@ def draw_mixture(
     ``docs`` has doc_id, text, source and lang. ``targets`` gives the share of
     named values for any of source, lang and topic; all other values of these
     columns and null together get what is left. By default the corpus' own shares are tempered,
-    which lifts small ones. Topics are numbers, learned from a sample of the
+    which lifts small ones. Topics are numbers, learned from the
     texts (see ``matrika.llm.topics``). The result has the rows and columns of
     ``docs`` that were drawn, mix_topic and mix_probability; columns of these
     two names are replaced. A document without words counts one token.

@@ -28,7 +28,10 @@ class TopicModel:
 
     def assign(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The likeliest topic of every whole text (null without words), and its number of words."""
-        places, ends = _places(texts)
+        return self.assign_words(*_places(texts))
+
+    def assign_words(self, places: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """The same from the words' places and each text's offsets into them."""
         sizes = np.diff(ends)
         filled = np.flatnonzero(sizes)
         topic = np.zeros(len(sizes), np.int32)
@@ -38,6 +41,13 @@ class TopicModel:
         return pa.array(topic, mask=sizes == 0), sizes
 
 
+def _model(words: np.ndarray, members: np.ndarray) -> TopicModel:
+    """The model for each topic's word counts by place, and its number of texts."""
+    words = words + 0.05
+    scores = np.log(words / words.sum(axis=1, keepdims=True)).astype(np.float32)
+    return TopicModel(scores, np.log((members + 1) / (members.sum() + len(members))))
+
+
 def fit_topics(owner: np.ndarray, places: np.ndarray, counts: np.ndarray, topics: int, turns: int = 25) -> TopicModel:
     """Expectation-maximisation on word counts (document, place, count), from a fixed random start."""
     size = int(owner.max(initial=-1)) + 1
@@ -48,11 +58,9 @@ def fit_topics(owner: np.ndarray, places: np.ndarray, counts: np.ndarray, topics
     member[seeds, np.arange(len(seeds)) % topics] = 1
     model = None
     for _ in range(turns):
-        words = np.stack([np.bincount(places, counts * member[owner, k], PLACES) for k in range(topics)]) + 0.05
-        scores = np.log(words / words.sum(axis=1, keepdims=True)).astype(np.float32)
-        weights = np.log((member.sum(axis=0) + 1) / (member.sum() + topics))
-        model = TopicModel(scores, weights)
-        likely = np.stack([np.bincount(owner, counts * row[places], size) for row in scores], axis=1) + weights
+        words = np.stack([np.bincount(places, counts * member[owner, k], PLACES) for k in range(topics)])
+        model = _model(words, member.sum(axis=0))
+        likely = np.stack([np.bincount(owner, counts * row[places], size) for row in model.scores], axis=1) + model.weights
         likely = np.exp(likely - likely.max(axis=1, keepdims=True, initial=-np.inf))
         fresh = likely / likely.sum(axis=1, keepdims=True)
         if np.abs(fresh - member).max(initial=0) < 1e-3:
@@ -61,10 +69,36 @@ def fit_topics(owner: np.ndarray, places: np.ndarray, counts: np.ndarray, topics
     return model
 
 
-def train_topics(docs: DataFrame, topics: int = 12, sample_docs: int = 3000) -> TopicModel:
-    """Learn ``topics`` groups from about ``sample_docs`` whole texts, chosen by a hash of the text.
+def _recount(docs: DataFrame, model: TopicModel) -> np.ndarray:
+    """Word counts by topic and place, then texts by topic, with every text of ``docs`` in its likeliest topic."""
+    shipped = docs.sparkSession.sparkContext.broadcast(model)
+    topics = len(model.scores)
 
-    Only the word counts of this bounded sample reach Spark's driver. Topics
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(topics * (PLACES + 1), np.int64)
+        for batch in batches:
+            for rows in slices(batch):
+                places, ends = _places(rows.column("text"))
+                found, sizes = shipped.value.assign_words(places, ends)
+                topic = found.fill_null(0).to_numpy().astype(np.int64)
+                totals += np.bincount(np.repeat(topic, sizes) * PLACES + places, minlength=len(totals))
+                totals += np.bincount(topic[sizes > 0] + topics * PLACES, minlength=len(totals))
+        at = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(totals[at])], ["at", "n"])
+
+    # One row for each topic and place at most, however many texts there are.
+    summed = docs.select("text").mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros(topics * (PLACES + 1), np.int64)
+    totals[summed["at"].to_numpy()] = summed["n"].to_numpy()
+    return totals
+
+
+def train_topics(docs: DataFrame, topics: int = 12, sample_docs: int = 3000, turns: int = 5) -> TopicModel:
+    """Learn ``topics`` groups from all texts.
+
+    About ``sample_docs`` whole texts, chosen by a hash of the text, only give
+    the start. Then every text is put in its likeliest topic and the words of
+    each topic are counted anew, until nothing moves or ``turns`` times. Topics
     may follow languages, whose texts share few words.
     """
     total = docs.count()
@@ -84,4 +118,12 @@ def train_topics(docs: DataFrame, topics: int = 12, sample_docs: int = 3000) ->
     sample = chosen.mapInArrow(run, "places array<int>, counts array<int>").toArrow()
     lists = sample["places"].combine_chunks()
     owner = np.repeat(np.arange(len(lists)), np.diff(np.asarray(lists.offsets)))
-    return fit_topics(owner, lists.values.to_numpy(), sample["counts"].combine_chunks().values.to_numpy(), topics)
+    model = fit_topics(owner, lists.values.to_numpy(), sample["counts"].combine_chunks().values.to_numpy(), topics)
+    before = None
+    for _ in range(turns):
+        totals = _recount(docs, model)
+        if before is not None and np.array_equal(totals, before):
+            break
+        before, words = totals, totals[: topics * PLACES].reshape(topics, PLACES)
+        model = _model(words, totals[topics * PLACES :])
+    return model
