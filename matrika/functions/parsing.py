@@ -11,10 +11,8 @@ from pyspark.sql import functions as F
 
 from matrika.codebooks import FILE_NAME_PREFIX, REPORT_STATES
 
-# Characters besides digits that may surround or form a decimal number.
+# Characters that may surround a number.
 WHITE_SPACE = " \t\n\r\f\u000b"
-NUMBER_SYMBOLS = "+-.eE"
-DIGITS = "0123456789"
 
 _INT_MIN = -2147483648
 _INT_MAX = 2147483647
@@ -35,10 +33,8 @@ def decimal_value(text: str | Column) -> Column:
     '1d', hex, junk) is no number.
     """
     c = _col(text)
-    no_digits = F.translate(c, DIGITS, "")
-    has_digit = F.length(no_digits) < F.length(c)
-    symbols = F.translate(no_digits, WHITE_SPACE, "")
-    number_text = has_digit & (F.translate(symbols, NUMBER_SYMBOLS, "") == "")
+    others = r"+\-.eE \t\n\r\f\x0B"
+    number_text = F.rlike(c, F.lit(rf"\A[{others}]*+[0-9][0-9{others}]*+\z"))
     return F.when(number_text, c.try_cast("double"))
 
 

@@ -28,14 +28,14 @@ def cast_numeric(
     """Parse answer text in place: measures to DOUBLE, codes to INT.
 
     The text of each cell is read once: a first projection reads the number,
-    a second keeps it if finite, a third derives the whole-number code. The
-    stages stay separate projections in the plan, so no cell is parsed twice.
+    a second derives the whole-number code. Reading goes through an array
+    function, which Spark keeps out of the stage's generated method: with this
+    many columns that method would be too long for Java to compile, and every
+    later step of the stage would be interpreted with it.
     """
     measures, codes = list(measures), list(codes)
-    cols = measures + codes
-    staged = df.withColumns({c: decimal_value(c) for c in cols})
-    staged = staged.withColumns({c: finite(c) for c in cols})
-    return staged.withColumns({c: whole_code(c) for c in codes})
+    numbers = {c: F.transform(F.transform(F.array(c), decimal_value), finite)[0] for c in measures + codes}
+    return df.withColumns(numbers).withColumns({c: whole_code(c) for c in codes})
 
 
 def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from matrika.operators import aggregates as G
 from matrika.operators import prepare as P
 from matrika.operators.ordinal import ordinal
 from matrika.operators.selection import nth_key
+from matrika.plans.ingest import ingest_tables
 
 
 def test_counts_means_shares(spark):
@@ -45,6 +46,17 @@ def test_prepare_operators(spark):
     assert P.clean_records(df, [F.col("b") != "x"]).count() == 1  # a NULL rule drops the row
 
 
+def test_survey_table_is_short_enough_to_compile(spark, tables):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        stages = ingest_tables(spark, tables)._jdf.queryExecution().debug().codegenToSeq()
+        sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    # Java compiles no method of 8,000 bytes or more.
+    assert sizes and max(sizes) < 8000
+
+
 def test_ordinal_is_dense_and_ordered(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"))
     numbered = ordinal(df, [F.col("k").asc()]).collect()
