@@ -37,9 +37,11 @@ def read_deliveries(spark: SparkSession, landing: str, files: DataFrame) -> Data
     (doubled) and line breaks.
     """
     names = F.transform(F.split("header", ","), lambda name: F.regexp_replace(name, r"^\s+|\s+$", ""))
-    headers = files.select("file_id", names.alias("names"))
-    # One field more than any header has, so that a line too long is seen as such.
-    width = (headers.agg(F.max(F.size("names"))).first()[0] or 0) + 1
+    # Where each raw column stands in a file's lines; NULL if its header lacks it.
+    places = F.array(*[F.nullif(F.array_position("names", name), F.lit(0)).cast("int") - 1 for name in RAW_COLUMNS])
+    headers = files.select("file_id", names.alias("names")).select("file_id", F.size("names").alias("size"), places.alias("places"))
+    # As many fields as most lines have: Spark handles lines of another length as faults, which is slow.
+    width = headers.agg(F.max("size")).first()[0] or 1
     fields = [f"field{i}" for i in range(width)]
     lines = (
         spark.read.schema(", ".join(f"{name} string" for name in [*fields, "line"]) + ", file_id bigint")
@@ -48,19 +50,16 @@ def read_deliveries(spark: SparkSession, landing: str, files: DataFrame) -> Data
     )
     # The text is kept for every line whose number of fields differs from the width.
     unquoted = F.regexp_replace("line", r'"(?:[^"]++|"")*+"', "")
-    count = F.when(F.col("line").isNull(), width).otherwise(F.length(F.regexp_replace(unquoted, "[^,]", "")) + 1)
+    count = F.when(F.col("line").isNull(), width).otherwise(F.length(F.regexp_replace(unquoted, "[^,]++", "")) + 1)
     types = {"record_id": "bigint", "district_code": "int", "interviewed_at": "timestamp"}
     values = F.array(*fields)
-    return lines.join(headers, "file_id").select(
-        *[
-            F.get(values, F.array_position("names", name).cast("int") - 1)
-            .try_cast(types.get(name, "string"))
-            .alias(name)
-            for name in RAW_COLUMNS
-        ],
+    # Picked by one array function: an expression for each column would make the stage's code too long to be compiled.
+    picked = lines.join(headers, "file_id").withColumn("picked", F.transform("places", lambda place: F.get(values, place)))
+    return picked.select(
+        *[F.col("picked")[i].try_cast(types.get(name, "string")).alias(name) for i, name in enumerate(RAW_COLUMNS)],
         "file_id",
         F.coalesce("line", F.array_join(values, ",", "")).alias("line"),
-        (count != F.size("names")).alias("malformed"),
+        (count != F.col("size")).alias("malformed"),
     )
 
 

@@ -40,6 +40,18 @@ def test_deliveries_are_read_by_header_name(spark):
     assert spark.read.parquet(out).select("state_code").distinct().count() == 2
 
 
+def test_text_of_a_line_with_one_field_too_many(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    os.makedirs(f"{folder}/file_id=1")
+    # Made-up survey lines.
+    with open(f"{folder}/file_id=1/part.csv", "w") as f:
+        f.write('record_id,remarks\n1,"a, b"\n2,"a, b",x\n')
+    files = spark.createDataFrame([(1, "record_id,remarks")], "file_id bigint, header string")
+    rows = read_deliveries(spark, folder, files).select("record_id", "malformed", "remarks", "line").orderBy("record_id").collect()
+    assert [(r.record_id, r.malformed, r.remarks) for r in rows] == [(1, False, "a, b"), (2, True, "a, b")]
+    assert rows[1].line == '2,"a, b",x'
+
+
 def _made_up_survey(spark, n=4000):
     # Made-up rows with a planted pattern: older women more often want no more children.
     rnd = random.Random(3)
