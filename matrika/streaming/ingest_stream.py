@@ -6,7 +6,7 @@ Structured Streaming query reads the landing folder oldest file first and
 hands each micro-batch to :func:`_apply_batch`, which appends to a store:
 
 * ``lines``: typed survey rows of report-state files, partitioned by state
-  code, tagged with batch and attempt;
+  code and attempt, tagged with batch and attempt;
 * ``quarantine``: lines of files that name no report state, with their reason;
 * ``waiting``: raw lines that landed before the manifest listed their file;
 * ``adopted``: which waiting files a later batch has taken up, because the
@@ -70,7 +70,8 @@ def _apply_batch(batch: DataFrame, batch_id: int, manifest_path: str, store: str
 def _write_batch(batch: DataFrame, batch_id: int, files: DataFrame, store: str) -> None:
     """Write a batch's lines, and the waiting lines of files listed by now, under a new attempt."""
     spark = batch.sparkSession
-    tag = {"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(uuid.uuid4().hex)}
+    attempt = uuid.uuid4().hex
+    tag = {"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(attempt)}
 
     def append(rows: DataFrame, part: str, *folders: str) -> None:
         rows.withColumns(tag).write.mode("append").partitionBy(*folders).parquet(f"{store}/{part}")
@@ -83,13 +84,15 @@ def _write_batch(batch: DataFrame, batch_id: int, files: DataFrame, store: str)
         (F.col("outcome") == "superseded") & is_report_state("state_code")
     )
     survey = typed(classified.where(report_file).drop("outcome", "path"))
-    append(survey, "lines", "state_code")
+    append(survey, "lines", "state_code", "attempt")
     quarantined = classified.where(F.col("outcome").isin("no_state", "other_state"))
     append(
         quarantined.select(*QUARANTINE_COLUMNS[:3], F.col("outcome").alias("reason"), "state_code"), "quarantine"
     )
     append(classified.where(F.col("outcome") == "unknown_file").select(*batch.columns), "waiting")
-    append(partial_facts(survey, STATE_REPORT_ANALYSES, ["file_id", "state"]), "partials")
+    # From the rows just stored, so that they are parsed once.
+    stored = stored_table(spark, f"{store}/lines", _SCHEMAS["lines"]).where(F.col("attempt") == attempt)
+    append(partial_facts(stored, STATE_REPORT_ANALYSES, ["file_id", "state"]), "partials")
     append(spark.range(1).select(), "commits")
 
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matrika.plans import ingest, reports
+from matrika.sources.tables import stored_table
 from matrika.streaming import ingest_stream
 from matrika.streaming.ingest_stream import drain_stream, stored_stream_report, stream_quarantine, stream_table
 from tests.conftest import as_bag
@@ -89,3 +90,9 @@ def test_many_small_files_share_a_batch(spark, deliveries):
     drain_stream(spark, f"{root}/landing/*/*.parquet", f"{root}/manifest", f"{root}/store", f"{root}/checkpoint")
     assert spark.read.parquet(f"{root}/store/commits").count() == 1
     check(spark, root, records, files)
+
+
+def test_a_store_without_files_is_read_without_a_job(spark, tmp_path):
+    nothing = stored_table(spark, str(tmp_path / "none"), "file_id bigint, path string, seen timestamp")
+    assert nothing.dtypes == [("file_id", "bigint"), ("path", "string"), ("seen", "timestamp")] and nothing.count() == 0
+    assert nothing._jdf.queryExecution().optimizedPlan().toString().startswith("LocalRelation <empty>")
