@@ -72,11 +72,12 @@ def candidate_pairs(
         columns = [c for c in identity if c != left_out]
         whole = reduce(Column.__and__, [F.col(c).isNotNull() for c in columns])
         keys.append(F.when(whole, F.xxhash64(F.lit(left_out), within, *columns)))
-    keyed = entries.select("*", F.explode(F.array_compact(F.array(*keys))).alias("_group"))
-    large = keyed.groupBy("_group").agg(F.count("*").alias("_size")).where(F.col("_size") > 1)
+    # Most entries share no group. They are left out by their keys alone, before whole entries are moved.
+    keyed = entries.select(key, F.explode(F.array_compact(F.array(*keys))).alias("_group"))
+    shared = keyed.withColumn("_size", F.count("*").over(Window.partitionBy("_group"))).where(F.col("_size") > 1)
     thirds = [F.xxhash64("_group", F.lit(i), *answers[i::3]) for i in range(3)]
     divided = F.when(F.col("_size") > group_size, F.array(*thirds)).otherwise(F.array("_group"))
-    members = keyed.join(large, "_group").select(*entries.columns, F.explode(divided).alias("_group"))
+    members = entries.join(shared, key).select(*entries.columns, F.explode(divided).alias("_group"))
     entry = F.struct(*entries.columns)
     a = members.select("_group", entry.alias("a"))
     b = members.select("_group", entry.alias("b"))

@@ -5,6 +5,7 @@ All rows and names are made up for the tests.
 
 from __future__ import annotations
 
+import re
 import math
 import random
 import tempfile
@@ -99,6 +100,15 @@ def test_women_entered_twice_are_found(spark):
     assert linkage.duplicate_entries(entries.where("false"), "id", "state", identity, answers).count() == 0
 
 
+def test_entries_are_grouped_by_their_keys_alone(spark):
+    # An entry has several groups; copying all its columns into each would move it as often.
+    entries = spark.createDataFrame([(1, 8, "a", "b", 1), (2, 8, "a", "c", 1)], "id long, state int, given string, family string, age int")
+    pairs = linkage.candidate_pairs(entries, "id", "state", ["given", "family"], ["age"])
+    assert [(r.a.id, r.b.id) for r in pairs.collect()] == [(2, 1)]
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Generate explode\(.*\), \[id#\d+L\], false, \[_group#", plan)
+
+
 def mixed_survey(seed, count=400):
     pick = random.Random(seed)
     states = {8: "Rajasthan", 10: "Bihar", 18: "Assam"}
