@@ -79,41 +79,45 @@ def _kind(columns: tuple[str, ...] = _KIND) -> Column:
     return F.xxhash64("state_code", *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) for c in columns])
 
 
-def _suits(row: pd.Series, donors: pd.DataFrame) -> np.ndarray:
+def _suits(row: dict[str, float], donors: dict[str, np.ndarray]) -> np.ndarray:
     """Which donors' answers, put where ``row`` has none, leave it consistent."""
-    fits = np.ones(len(donors), bool)
+    fits = np.ones(len(donors["age"]), bool)
     for column in ("rural", "highest_qualification"):
         if not np.isnan(row[column]):
-            fits &= donors[column].to_numpy() == row[column]
+            fits &= donors[column] == row[column]
     conceived, age, first = row["ever_conceived"], row["age"], row["age_at_first_conception"]
     if np.isnan(first):
         if not np.isnan(conceived):
-            fits &= donors["ever_conceived"].to_numpy() == conceived
+            fits &= donors["ever_conceived"] == conceived
         if not np.isnan(age):
-            fits &= donors["age_at_first_conception"].to_numpy() <= age
+            fits &= donors["age_at_first_conception"] <= age
     else:
         if np.isnan(conceived):
-            fits &= (donors["ever_conceived"].to_numpy() == 1) == (first > 0)
+            fits &= (donors["ever_conceived"] == 1) == (first > 0)
         if np.isnan(age):
-            fits &= donors["age"].to_numpy() >= first
+            fits &= donors["age"] >= first
     return fits
 
 
 def _deal(state: pd.DataFrame, uses: int) -> pd.DataFrame:
     """The plan for one state: ``state`` has a row for each kind of donor and of row to fill."""
-    donors = state[state["donor"]].reset_index(drop=True)
+    donors = {c: values.to_numpy() for c, values in state[state["donor"]].items()}
     rows = state[~state["donor"]].sort_values("kind")
-    spare = donors["rows"].to_numpy() * uses
-    taken = np.zeros(len(donors), np.int64)
-    near = donors[["age", "age_at_first_conception", "ever_conceived"]].to_numpy()
+    spare = donors["rows"] * uses
+    taken = np.zeros(len(spare), np.int64)
     plan = []
-    for _, row in rows.iterrows():
+    for row in rows.to_dict("records"):
         suited = np.flatnonzero(_suits(row, donors) & (taken < spare))
-        known = row[["age", "age_at_first_conception", "ever_conceived"]].to_numpy(float)
         # The nearest first: by both ages, and a year for having conceived or not.
-        distance = np.nansum(np.abs(near[suited] - known), axis=1)
+        distance = np.zeros(len(suited))
+        for column in ("age", "age_at_first_conception", "ever_conceived"):
+            if not np.isnan(row[column]):
+                distance += np.abs(donors[column][suited] - row[column])
+        nearest = suited[[distance.argmin()]] if len(suited) else suited
+        if (spare[nearest] - taken[nearest]).sum() < row["rows"]:
+            nearest = suited[np.argsort(distance, kind="stable")]
         first = 0
-        for place in suited[np.argsort(distance, kind="stable")].tolist():
+        for place in nearest.tolist():
             count = min(int(row["rows"]) - first, int(spare[place] - taken[place]))
             plan.append((row["state_code"], row["kind"], first, taken[place], donors["kind"][place], donors["rows"][place]))
             taken[place] += count

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 import tempfile
+import time
 from collections import Counter
 from itertools import combinations, product
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from matrika.plans import corrections
@@ -118,3 +121,16 @@ def test_nothing_to_fill_and_no_donor(spark):
     alone = [{"record_id": 1, "file_id": 1, "state_code": 8, "age": 99.0}]
     row = corrections.corrected_survey(spark, survey(spark, alone), f"{out}/alone").first()
     assert (row.age, row.filled, row.donor_record_id) == (None, [], None)
+
+
+def test_a_state_with_many_kinds_of_rows_is_planned_quickly():
+    kinds = list(product((1.0, 2.0), range(10), range(15, 50), (0.0, *range(15, 50, 2))))
+    donors = pd.DataFrame(kinds, columns=["rural", "highest_qualification", "age", "age_at_first_conception"]).astype(float)
+    donors = donors[donors["age_at_first_conception"] <= donors["age"]]
+    donors["ever_conceived"] = np.where(donors["age_at_first_conception"] > 0, 1.0, 2.0)
+    state = pd.concat([donors.assign(donor=True), donors.assign(donor=False, rural=np.nan)], ignore_index=True)
+    state = state.assign(state_code=8, kind=range(len(state)), rows=3)
+    began = time.process_time()
+    plan = corrections._deal(state, 10)
+    assert time.process_time() - began < 3
+    assert plan["donor_kind"].notna().all() and set(plan["row_kind"]) == set(state.loc[~state["donor"], "kind"])
