@@ -47,6 +47,11 @@ def _features(df: DataFrame, *columns: str) -> DataFrame:
     return df.select(*columns, *[f"{f}_level" for f in FACTORS]).checkpoint(eager=True)
 
 
+def _counted(rows: DataFrame) -> DataFrame:
+    """Equal rows as one, with their number ``n``; checkpointed."""
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+
+
 def _encoder(
     numeric: list[str], drop_last: bool, unseen: str = "keep", factors=FACTORS,
     order: str = "alphabetAsc",
@@ -68,17 +73,19 @@ def willingness_classifier(survey: DataFrame, test_fraction: float = 0.2, seed:
 
     Returns one row per measure: accuracy, the majority-class baseline, and
     per willingness code its held-out support, precision and recall.
+    Equal rows are trained on and scored as one, weighted by their number, so
+    that only the split and the counting grow with the survey.
     """
     w = F.col("willing_to_get_pregnant")
     known = _factor_columns(survey.where(w.between(1, 4) & F.col("age").isNotNull()))
     rows = _features(known.withColumn("label", (w - 1).cast("double")), "age", "label")
-    train, test = rows.randomSplit([1 - test_fraction, test_fraction], seed=seed)
+    train, test = map(_counted, rows.randomSplit([1 - test_fraction, test_fraction], seed=seed))
     model = Pipeline(
         stages=_encoder(["age"], drop_last=False)
-        + [LogisticRegression(family="multinomial", maxIter=50, regParam=0.001)]
+        + [LogisticRegression(family="multinomial", maxIter=50, regParam=0.001, weightCol="n")]
     ).fit(train)
     # At most one row per pair of codes.
-    scored = model.transform(test).groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    scored = model.transform(test).groupBy("label", "prediction").agg(F.sum("n").alias("n")).checkpoint(eager=True)
 
     def share(of: Column) -> Column:
         return F.sum(F.when(of, F.col("n")).otherwise(0)) / F.sum("n")
@@ -86,7 +93,7 @@ def willingness_classifier(survey: DataFrame, test_fraction: float = 0.2, seed:
     right = F.col("label") == F.col("prediction")
     overall = scored.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), share(right).alias("accuracy"))
     # The most frequent training label: one scalar.
-    majority = train.groupBy("label").count().orderBy(F.desc("count"), "label").first()[0]
+    majority = train.groupBy("label").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "label").first()[0]
     baseline = scored.agg(share(F.col("label") == F.lit(majority)).alias("baseline"))
     per_class = scored.groupBy("label").agg(F.sum("n").alias("support"), share(right).alias("recall"))
     predicted = scored.groupBy("prediction").agg(share(right).alias("precision")).withColumnRenamed("prediction", "label")

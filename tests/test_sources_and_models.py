@@ -79,6 +79,15 @@ def test_classifier_beats_majority_on_held_out_rows(spark):
     assert result["accuracy"] > result["majority_baseline"] + 0.2
 
 
+def test_classifier_trains_on_equal_rows_as_one(spark, monkeypatch):
+    trained, fit = [], models.Pipeline.fit
+    monkeypatch.setattr(models.Pipeline, "fit", lambda self, rows: trained.append(rows.count()) or fit(self, rows))
+    repeated = _made_up_survey(spark, 500).crossJoin(spark.range(5)).drop("id")
+    result = {r.measure: r.value for r in models.willingness_classifier(repeated).collect() if r.code is None}
+    assert trained[0] <= 500 and 400 < result["held_out_rows"] < 600
+    assert result["accuracy"] > result["majority_baseline"] + 0.2
+
+
 def test_regression_recovers_planted_effects(spark):
     terms = {r.term: r for r in models.first_conception_age_model(_made_up_survey(spark)).collect()}
     occ1 = [t for t in terms if t.startswith("occupation_status_onehot") and t.endswith("_1")]
